@@ -1,8 +1,10 @@
 """Reference SQL statements that state what some jobs return.
 
 Each ``sql/<job>.sql`` file is a DuckDB statement over the landed tables,
-registered as views under their own names.  They are independent restatements
-used to test the Spark jobs, never to run them.
+registered as views under their own names.  Statements whose first line is
+``-- with monthly stages`` continue the WITH list of ``_monthly_stages.sql``,
+which restates cleaning, the join, revenue and segments once.  They are
+independent restatements used to test the Spark jobs, never to run them.
 """
 
 from __future__ import annotations
@@ -10,8 +12,25 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
+STAGES_MARKER = "-- with monthly stages"
+
+
+def _compose(body: str, stages: str) -> str:
+    lines = body.strip().splitlines()
+    if not lines or lines[0].strip() != STAGES_MARKER:
+        return body.strip()
+    rest = "\n".join(lines[1:]).strip()
+    stages = stages.strip()
+    if rest.startswith(","):
+        return f"{stages}\n{rest}"
+    return f"{stages}\n{rest}"
 
 
 def oracle_statements() -> dict[str, str]:
     """Job name -> SQL text, for every statement shipped with the library."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    stages = (SQL_DIR / "_monthly_stages.sql").read_text()
+    return {
+        p.stem: _compose(p.read_text(), stages)
+        for p in sorted(SQL_DIR.glob("*.sql"))
+        if not p.stem.startswith("_")
+    }
