@@ -270,3 +270,41 @@ def check_row_counts(stages: dict[str, DataFrame], months: DataFrame, by: Sequen
         obs = F.coalesce("_rows", F.lit(0))
         frames.append(result(counts, "row_count", name, obs, None, obs >= 1))
     return union_all(frames)
+
+
+# Published tables.
+
+def check_published(local: dict[str, DataFrame], remote: dict[str, DataFrame],
+                    expected: DataFrame | None, revenue_table: str, premium_table: str,
+                    tol: float = MONEY_TOLERANCE) -> DataFrame:
+    """Compare published tables with the results they were loaded from.
+
+    Per month and table: row counts on both sides.  On the revenue table the
+    store's total is compared with the expected total, and on the premium
+    table its row count with the expected premium count, where those
+    expectations are given; a missing total in the store fails.  Reported,
+    never raised: the publication stage does not block.
+    """
+    frames = []
+    for name, local_df in local.items():
+        counts = (_count_by(remote[name], "_remote").join(_count_by(local_df, "_local"), PERIOD, "full"))
+        obs = F.coalesce("_remote", F.lit(0))
+        exp = F.coalesce("_local", F.lit(0))
+        frames.append(result(counts, "row_count", name, obs, exp, obs == exp))
+    if expected is not None:
+        months = (local[revenue_table].select(PERIOD).distinct()
+                  .unionByName(remote[revenue_table].select(PERIOD).distinct()).distinct())
+        totals = remote[revenue_table].groupBy(PERIOD).agg(
+            F.round(F.sum(F.col("ca_produit").cast("decimal(38,2)")), 2).cast("double").alias("_total"))
+        want_total = months.join(expected.where(F.col("ca_total_expected").isNotNull()), PERIOD) \
+            .join(totals, PERIOD, "left")
+        frames.append(result(
+            want_total, "total_revenue", revenue_table, F.col("_total"), F.col("ca_total_expected"),
+            F.abs(F.col("_total") - F.col("ca_total_expected")) <= tol))
+        premium_rows = _count_by(remote[premium_table], "_premium")
+        want_premium = months.join(expected.where(F.col("premium_count_expected").isNotNull()), PERIOD) \
+            .join(premium_rows, PERIOD, "left")
+        obs = F.coalesce("_premium", F.lit(0))
+        frames.append(result(want_premium, "premium_count", premium_table, obs,
+                             F.col("premium_count_expected"), obs == F.col("premium_count_expected")))
+    return union_all(frames)

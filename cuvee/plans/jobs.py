@@ -8,14 +8,25 @@ under the session's shared work folder (see ``cuvee.session.work_dir``).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuvee.operators import analytics, history, profiles, quarantine, reconcile
+from cuvee.operators import analytics, checks, history, profiles, quarantine, reconcile
+from cuvee.operators.checks import GateFailure
 from cuvee.operators.cleaning import blank_row
+from cuvee.plans import landing, outputs, round_trip
+from cuvee.plans.close import CloseOutputs, close_month, close_months, latest_complete_month
 from cuvee.plans.monthly import MonthlyClose
-from cuvee.schemas import PERIOD, SOURCE_ORDER
+from cuvee.schemas import PERIOD, PUBLISHED_SCHEMA, SOURCE_ORDER
+from cuvee.session import materialize, work_dir
 from cuvee.sources.exports import read_exports
+from cuvee.sources.tables import CatalogTarget, read_published
+
+PUBLISHED_COLUMNS = [f.name for f in PUBLISHED_SCHEMA.fields]
+# Identifiers that look like numbers or dates but are text.
+TEXT_KEYS = ("period", "sku", "id_web")
 
 
 def _plan(spark: SparkSession, data_dir: str) -> MonthlyClose:
@@ -315,3 +326,91 @@ def premium_membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last month, months present, units and revenue per product."""
     return history.product_lifecycle(_plan(spark, data_dir).revenue)
+
+
+# Runs that write outputs.  Each writes under the session's work folder for
+# this input folder, so reruns replace their own earlier outputs.
+
+def _outputs(spark: SparkSession, data_dir: str, job: str) -> CloseOutputs:
+    root = work_dir(spark, data_dir, job)
+    database = "cuvee_" + re.sub(r"[^0-9a-zA-Z]", "_", root.rsplit("/", 2)[-2]).lower()
+    return CloseOutputs(root, CatalogTarget(database, f"{root}/published"))
+
+
+def close_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close every month in one job; rows of the months whose gates all pass."""
+    return close_months(read_exports(spark, data_dir), _outputs(spark, data_dir, "close_all_months")).rows
+
+
+def close_one_month(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    """Close one month (by default the latest complete one); raises on a failed gate."""
+    exports = read_exports(spark, data_dir)
+    month = month or latest_complete_month(exports)
+    if month is None:
+        raise GateFailure([{"period": None, "check": "drop_complete", "subject": "files",
+                            "observed": 0.0, "expected": 3.0}])
+    return close_month(exports, month, _outputs(spark, data_dir, "close_one_month")).rows
+
+
+def publish_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the three result tables of the published months; rows as stored."""
+    outs = _outputs(spark, data_dir, "publish_result_tables")
+    close_months(read_exports(spark, data_dir), outs)
+    return _published_rows(spark, outs, [outputs.REVENUE_TABLE, outputs.PREMIUM_TABLE, outputs.ORDINARY_TABLE])
+
+
+def _published_rows(spark: SparkSession, outs: CloseOutputs, names: list[str]) -> DataFrame:
+    stored = [read_published(spark, outs.published, n).select(F.lit(n).alias("table_name"), *PUBLISHED_COLUMNS)
+              for n in names]
+    return checks.union_all(stored)
+
+
+def verify_published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the published tables with the results they came from (never raises)."""
+    exports = read_exports(spark, data_dir)
+    outs = _outputs(spark, data_dir, "publish_result_tables")
+    result = close_months(exports, outs)
+    local = outputs.published_frames(result.rows)
+    remote = {n: read_published(spark, outs.published, n) for n in local}
+    return checks.check_published(local, remote, exports.expected,
+                                  outputs.REVENUE_TABLE, outputs.PREMIUM_TABLE)
+
+
+def write_segment_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each month's sorted premium and ordinary extracts; the lines as read back."""
+    plan = _plan(spark, data_dir)
+    dest = work_dir(spark, data_dir, "write_segment_extracts")
+    lines = outputs.number_extract_lines(plan.segmented)
+    outputs.write_segment_extracts(lines, dest)
+    written = outputs.read_segment_extracts(spark, dest)
+    return written.join(lines.select(PERIOD, "segment", "product_id", "line"),
+                        [PERIOD, "segment", "product_id"]).select(
+        PERIOD, "segment", "line", *outputs.EXTRACT_COLUMNS)
+
+
+def write_report_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one revenue workbook per month; detail rows and total as read back."""
+    plan = _plan(spark, data_dir)
+    dest = work_dir(spark, data_dir, "write_report_workbooks")
+    outputs.write_report_workbooks(plan.revenue, dest).collect()
+    return outputs.read_report_workbooks(spark, dest)
+
+
+def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean tables as CSV, read them back typed and inferred, count differences."""
+    dest = work_dir(spark, data_dir, "csv_round_trip")
+    tables = {
+        "clean_erp_export": clean_erp_export(spark, data_dir),
+        "clean_link_export": clean_link_export(spark, data_dir),
+        "clean_web_export": clean_web_export(spark, data_dir),
+    }
+    return checks.union_all([
+        round_trip.csv_round_trip(name, materialize(df), f"{dest}/{name}", text_columns=TEXT_KEYS)
+        for name, df in tables.items()
+    ])
+
+
+def land_raw_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land complete months' exports in the raw layer; raw rows per landed file."""
+    exports = read_exports(spark, data_dir)
+    return landing.land_exports(exports, work_dir(spark, data_dir, "land_raw_exports"))

@@ -220,3 +220,16 @@ class MonthlyClose:
     def gate_failures(self) -> DataFrame:
         """The failed blocking checks: the months listed here are not published."""
         return checks.failures(self.blocking_checks())
+
+    def with_stages(self, **stages: DataFrame) -> MonthlyClose:
+        """A copy whose named stages (e.g. checkpointed clean tables) are given.
+
+        Later stages are derived from the given ones, so a plan can resume from
+        materialized data instead of recomputing it from the raw exports.
+        """
+        other = MonthlyClose(self.exports, strict_links=self.strict_links)
+        for name, df in stages.items():
+            if not isinstance(getattr(type(self), name, None), cached_property):
+                raise ValueError(f"unknown stage: {name}")
+            other.__dict__[name] = df
+        return other

@@ -70,13 +70,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     """Shared folder where a job writes its outputs for one input folder.
 
-    ``spark.cuvee.workDir`` wins when set; otherwise the folder sits next to the
-    checkpoint data, which a cluster keeps on shared storage.  The input folder
+    ``spark.cuvee.workDir`` wins when set; otherwise the folder sits in the
+    shared folder named by ``spark.checkpoint.dir`` (not in the per-application
+    checkpoint subfolder), so a rerun in a new session replaces earlier outputs.  The input folder
     is hashed into the name so runs over different inputs never collide.
     """
     root = spark.conf.get(WORK_DIR_CONF, None)
     if not root:
-        root = ensure_checkpoint_dir(spark).rstrip("/") + "-work"
+        shared = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
+        root = shared.rstrip("/") + "/cuvee-work"
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
     name = os.path.basename(os.path.normpath(data_dir)) or "data"
     return f"{root.rstrip('/')}/{name}-{tag}/{job}"
