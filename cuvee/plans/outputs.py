@@ -64,17 +64,18 @@ def read_segment_extracts(spark: SparkSession, dest: str) -> DataFrame:
     return read_csv_typed(spark, dest, schema)
 
 
-def _report_writer(dest: str):
+def _report_writer(dest: str, numeric: list[bool]):
     """applyInPandas function writing one month's revenue workbook."""
 
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
         period = pdf[PERIOD].iloc[0]
         total = pdf["chiffre_affaires_total"].iloc[0]
-        detail = pdf.sort_values("product_id", kind="stable")[list(REVENUE_COLUMNS)]
-        rows = detail.astype(object).where(detail.notna(), None).itertuples(index=False, name=None)
+        detail = pdf.assign(_order=pdf["product_id"].astype("int64")).sort_values("_order", kind="stable")
+        detail = detail[list(REVENUE_COLUMNS)].astype(object).where(detail[list(REVENUE_COLUMNS)].notna(), None)
+        rows = (workbooks.cell_values(r, numeric) for r in detail.itertuples(index=False, name=None))
         book = workbooks.encode_workbook([
             (DETAIL_SHEET, workbooks.sheet_xml(list(REVENUE_COLUMNS), rows)),
-            (TOTAL_SHEET, workbooks.sheet_xml(["chiffre_affaires_total"], [[float(total)]])),
+            (TOTAL_SHEET, workbooks.sheet_xml(["chiffre_affaires_total"], [[workbooks.Number(total)]])),
         ])
         path = f"{dest.rstrip('/')}/{PERIOD}={period}/{REPORT_FILE}"
         workbooks.write_bytes(path, book)
@@ -102,8 +103,10 @@ def write_report_workbooks(revenue: DataFrame, dest: str) -> DataFrame:
         raise workbooks.SheetTooLarge(
             f"a revenue sheet holds at most {workbooks.SHEET_ROW_LIMIT - 1} rows; too many in {months}")
     totals = total_revenue(revenue)
-    rows = revenue.join(F.broadcast(totals), PERIOD)
-    written = rows.groupBy(PERIOD).applyInPandas(_report_writer(dest), REPORT_SCHEMA)
+    numeric = workbooks.numeric_columns(revenue.schema, REVENUE_COLUMNS)
+    rows = workbooks.as_cell_text(
+        revenue.join(F.broadcast(totals), PERIOD), [*REVENUE_COLUMNS, "chiffre_affaires_total"])
+    written = rows.groupBy(PERIOD).applyInPandas(_report_writer(dest, numeric), REPORT_SCHEMA)
     return written
 
 
