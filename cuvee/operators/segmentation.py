@@ -100,3 +100,62 @@ def segment_summary(segmented: DataFrame, by: Sequence[str] = BY) -> DataFrame:
             money_sum("ca_produit").alias("revenue"),
         )
     )
+
+
+# Months pooled by the history-smoothed threshold: the month and the two before.
+HISTORY_MONTHS = 3
+
+
+def pooled_month_stats(revenue: DataFrame, months: int = HISTORY_MONTHS) -> DataFrame:
+    """Mean and sample deviation of prices pooled over each month and its predecessors.
+
+    Each month's (count, mean, sum of squared deviations) is computed once,
+    then contributed to itself and the ``months - 1`` following calendar
+    months; pooled values combine them exactly (the parallel variance
+    formula), so no month's rows are ever gathered together.  The tables here
+    have one row per month and contribution.
+    """
+    per_month = revenue.groupBy(PERIOD).agg(
+        F.count("price").alias("_n"), F.avg("price").alias("_mean"),
+        (F.var_samp("price") * (F.count("price") - 1)).alias("_m2"))
+    per_month = per_month.withColumn("_m2", F.coalesce("_m2", F.lit(0.0)))
+    shifted = per_month.select(
+        F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("_lag"), PERIOD, "_n", "_mean", "_m2"
+    ).withColumn("target", month_offset(PERIOD, F.col("_lag")))
+    pooled_mean = shifted.groupBy("target").agg(
+        F.sum("_n").alias("history_rows"), F.count(F.lit(1)).alias("history_months"),
+        (F.sum(F.col("_n") * F.col("_mean")) / F.sum("_n")).alias("smoothed_mean"))
+    m2 = (shifted.join(pooled_mean, "target")
+          .groupBy("target").agg(F.sum(F.col("_m2") + F.col("_n") * F.pow(F.col("_mean") - F.col("smoothed_mean"), 2))
+                                 .alias("_pooled_m2")))
+    return (pooled_mean.join(m2, "target")
+            .select(F.col("target").alias(PERIOD), "history_months", F.col("history_rows").cast("long"),
+                    "smoothed_mean",
+                    F.when(F.col("history_rows") >= 2,
+                           F.sqrt(F.col("_pooled_m2") / (F.col("history_rows") - 1))).alias("smoothed_sd")))
+
+
+def month_offset(period: str | Column, months: Column) -> Column:
+    """``YYYY-MM`` period shifted by a column of months."""
+    p = F.col(period) if isinstance(period, str) else period
+    first_day = F.to_date(F.concat(p, F.lit("-01")), "yyyy-MM-dd")
+    return F.date_format(F.add_months(first_day, months), "yyyy-MM")
+
+
+def premium_with_history(segmented: DataFrame, months: int = HISTORY_MONTHS,
+                         threshold: float = PREMIUM_THRESHOLD) -> DataFrame:
+    """Premium segmentation against prices pooled over recent months.
+
+    A product's smoothed z-score compares its price with the joined prices of
+    its month and the ``months - 1`` calendar months before it, which keeps
+    the premium list from jumping when one month's catalogue is unusual.  The
+    monthly z-score and segment are kept beside the smoothed ones.
+    """
+    stats = pooled_month_stats(segmented, months)
+    scored = segmented.join(F.broadcast(stats), PERIOD, "left")
+    spread = (F.col("history_rows") >= 2) & (F.col("smoothed_sd") > 0)
+    z = F.when(spread, standardize("price", "smoothed_mean", "smoothed_sd"))
+    return scored.withColumn("smoothed_z", z).select(
+        PERIOD, "product_id", "sku", "nom_produit", "price", "z_score", "segment",
+        "history_months", "history_rows", "smoothed_mean", "smoothed_sd", "smoothed_z",
+        segment_label("smoothed_z", threshold).alias("smoothed_segment"))

@@ -13,7 +13,17 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuvee.operators import analytics, checks, history, profiles, quarantine, reconcile
+from cuvee.operators import (
+    analytics,
+    checks,
+    clusters,
+    forecast,
+    history,
+    profiles,
+    quarantine,
+    reconcile,
+    segmentation,
+)
 from cuvee.operators.checks import GateFailure
 from cuvee.operators.cleaning import blank_row
 from cuvee.plans import landing, outputs, round_trip
@@ -414,3 +424,20 @@ def land_raw_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land complete months' exports in the raw layer; raw rows per landed file."""
     exports = read_exports(spark, data_dir)
     return landing.land_exports(exports, work_dir(spark, data_dir, "land_raw_exports"))
+
+
+# Models.
+
+def link_mapping_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products and web ids tied together by the link sheets of all months."""
+    return clusters.link_components(_plan(spark, data_dir).clean_link)
+
+
+def units_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's units per reconciled product, from its monthly history."""
+    return forecast.units_forecast(_plan(spark, data_dir).revenue)
+
+
+def premium_threshold_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Premium segmentation against prices pooled over the month and the two before."""
+    return segmentation.premium_with_history(_plan(spark, data_dir).segmented)
