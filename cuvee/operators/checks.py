@@ -308,3 +308,94 @@ def check_published(local: dict[str, DataFrame], remote: dict[str, DataFrame],
         frames.append(result(want_premium, "premium_count", premium_table, obs,
                              F.col("premium_count_expected"), obs == F.col("premium_count_expected")))
     return union_all(frames)
+
+
+# All blocking checks of the monthly close, fused.
+
+def _rows(df: DataFrame, specs: list[tuple[str, str, Column, Column | float | None, Column]]) -> DataFrame:
+    """One check row per spec for every row of a per-month metrics frame."""
+    structs = []
+    for check, subject, observed, expected, passed in specs:
+        exp = expected if isinstance(expected, Column) else F.lit(expected)
+        structs.append(F.struct(
+            F.lit(check).alias("check"), F.lit(subject).alias("subject"),
+            observed.cast("double").alias("observed"), exp.cast("double").alias("expected"),
+            F.coalesce(passed, F.lit(False)).alias("passed")))
+    return df.select(F.col(PERIOD).cast("string").alias(PERIOD), F.explode(F.array(*structs)).alias("_c")) \
+        .select(PERIOD, "_c.check", "_c.subject", "_c.observed", "_c.expected", "_c.passed")
+
+
+def _keys_and_missing(df: DataFrame, key: str, cols: list[str], floating: tuple[str, ...] = ("price",)) -> list:
+    return [
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_distinct(F.struct(key)).alias("_keys"),
+        *[F.count_if(is_missing(c, floating=c in floating)).alias(f"_m_{c}") for c in cols],
+    ]
+
+
+def monthly_gates(files: DataFrame, clean_erp: DataFrame, clean_link: DataFrame, clean_web: DataFrame,
+                  segmented: DataFrame, complete: DataFrame, expected: DataFrame | None,
+                  erp_required: Sequence[str]) -> DataFrame:
+    """Every blocking check of every month, one aggregate pass per table.
+
+    Gives the same rows as the union of the individual checks, but reads the
+    clean ERP, link and web tables once each and the segmented table twice
+    (once for its metrics, once for the price-membership join), instead of
+    once per check.
+    """
+    erp_required = list(erp_required)
+    erp = clean_erp.groupBy(PERIOD).agg(*_keys_and_missing(clean_erp, "product_id", erp_required))
+    link = clean_link.groupBy(PERIOD).agg(*_keys_and_missing(clean_link, "product_id", ["product_id"]))
+    web = clean_web.groupBy(PERIOD).agg(*_keys_and_missing(clean_web, "sku", ["sku", "total_sales"]))
+    seg = segmented.groupBy(PERIOD).agg(
+        *_keys_and_missing(segmented, "sku", ["product_id", "sku", "price", "total_sales"]),
+        F.count_if(differs_by("ca_produit", F.col("price") * F.col("total_sales"), MONEY_TOLERANCE))
+        .alias("_formula"),
+        F.count_if(F.col("ca_produit") < 0).alias("_negative"),
+        F.count_if(F.col("segment") == PREMIUM).alias("_premium"),
+        F.count_if(F.col("segment") == ORDINARY).alias("_ordinary"),
+        F.count("price").alias("_n"), F.stddev_samp("price").alias("_sd"),
+        F.min("price").alias("_min"), F.max("price").alias("_max"),
+        money_sum("ca_produit").alias("_revenue"),
+    )
+
+    def unique(table: str, key: str) -> tuple:
+        surplus = F.col("_rows") - F.col("_keys")
+        return ("unique", f"{table}.{key}", surplus, 0.0, surplus == 0)
+
+    def not_null(table: str, col: str) -> tuple:
+        m = F.col(f"_m_{col}")
+        return ("not_null", f"{table}.{col}", m, 0.0, m == 0)
+
+    frames = [
+        check_drop_complete(files),
+        _rows(erp, [unique("erp", "product_id")] + [not_null("erp", c) for c in erp_required]),
+        _rows(link, [unique("link", "product_id"), not_null("link", "product_id")]),
+        _rows(web, [unique("web", "sku"), not_null("web", "sku"), not_null("web", "total_sales")]),
+    ]
+    fanout = F.col("_rows") - F.col("_keys")
+    parts = F.col("_premium") + F.col("_ordinary")
+    frames.append(_rows(seg, [
+        not_null("joined", "product_id"), not_null("joined", "sku"),
+        not_null("joined", "price"), not_null("joined", "total_sales"),
+        ("no_fanout", "joined.sku", fanout, 0.0, fanout == 0),
+        ("formula", "ca_produit", F.col("_formula"), 0.0, F.col("_formula") == 0),
+        ("non_negative", "ca_produit", F.col("_negative"), 0.0, F.col("_negative") == 0),
+        ("partition", "segments", parts, F.col("_rows"), parts == F.col("_rows")),
+    ]))
+    joined_vs_web = (seg.select(PERIOD, F.col("_rows").alias("_joined"))
+                     .join(web.select(PERIOD, F.col("_rows").alias("_web")), PERIOD, "full"))
+    jn, wn = F.coalesce("_joined", F.lit(0)), F.coalesce("_web", F.lit(0))
+    frames.append(_rows(joined_vs_web, [("join_row_count", "joined", jn, wn, jn == wn)]))
+    spread = complete.join(seg, PERIOD, "left")
+    frames.append(_rows(spread, [(
+        "spread", "price", F.col("_sd"), None,
+        (F.coalesce("_n", F.lit(0)) >= 2) & (F.col("_min") < F.col("_max")))]))
+    if expected is not None:
+        figures = seg.select(PERIOD, F.col("_rows").alias("joined_rows"),
+                             F.col("_revenue").alias("total_revenue"), F.col("_premium").alias("premium_count"))
+        frames.append(check_expected(figures, expected))
+    premium = segmented.where(F.col("segment") == PREMIUM)
+    ordinary = segmented.where(F.col("segment") == ORDINARY)
+    frames.append(check_segment_membership(segmented, premium, ordinary))
+    return union_all(frames)

@@ -20,7 +20,7 @@ from cuvee.operators.checks import GateFailure, enforce
 from cuvee.plans import outputs
 from cuvee.plans.monthly import MonthlyClose
 from cuvee.schemas import PERIOD
-from cuvee.session import materialize
+from cuvee.session import stage_table
 from cuvee.sources.exports import Exports, complete_periods
 from cuvee.sources.tables import CatalogTarget, JdbcTarget, publish_tables
 
@@ -67,15 +67,16 @@ def close_months(exports: Exports, outputs_at: CloseOutputs, blocking: bool = Fa
     """
     plan = MonthlyClose(exports)
     staged = plan.with_stages(
-        clean_erp=materialize(plan.clean_erp),
-        clean_link=materialize(plan.clean_link),
-        clean_web=materialize(plan.clean_web),
+        clean_erp=stage_table(plan.clean_erp, "clean_erp"),
+        clean_link=stage_table(plan.clean_link, "clean_link"),
+        clean_web=stage_table(plan.clean_web, "clean_web"),
     )
     staged = staged.with_stages(
         clean_erp=staged.clean_erp, clean_link=staged.clean_link, clean_web=staged.clean_web,
-        segmented=materialize(staged.segmented))
+        segmented=stage_table(staged.segmented, "segmented"))
 
-    gates = materialize(staged.blocking_checks())
+    # The gate table has one row per month and check: bounded, so one file.
+    gates = stage_table(staged.blocking_checks().coalesce(1), "gates")
     gates.write.mode("overwrite").partitionBy(PERIOD).parquet(outputs_at.path("gates"))
     failed = sorted(r[PERIOD] for r in gates.where(~F.col("passed")).select(PERIOD).distinct().collect())
     if blocking:

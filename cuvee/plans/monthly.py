@@ -202,7 +202,13 @@ class MonthlyClose:
         return checks.check_row_counts(stages, self.complete_periods)
 
     def blocking_checks(self) -> DataFrame:
-        """Every blocking check of every month, passed or not."""
+        """Every blocking check of every month, passed or not (fused passes)."""
+        return checks.monthly_gates(
+            self.files, self.clean_erp, self.clean_link, self.clean_web, self.segmented,
+            self.complete_periods, self.exports.expected, ERP_REQUIRED)
+
+    def blocking_checks_one_by_one(self) -> DataFrame:
+        """The same rows as ``blocking_checks``, each check computed on its own."""
         return checks.union_all([
             self.check_drop_complete(),
             self.check_clean_keys_unique(),

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,3 +94,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write a stage as Parquet under the checkpoint folder and read it back.
+
+    Like a checkpoint it cuts the lineage and survives lost executors, but
+    the stage is columnar: later readers prune columns (a check reading two
+    columns of the wide web table reads two columns) and push filters down.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/stages/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -67,8 +67,10 @@ def _ensure_catalog_table(spark: SparkSession, target: CatalogTarget, name: str,
         spark.read.parquet(target.table_path(name)).limit(0).collect()
     except Exception:
         return False
-    spark.catalog.createTable(target.table_name(name), path=target.table_path(name),
-                              source="parquet", schema=df.schema)
+    location = target.table_path(name).replace("'", "\\'")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    spark.sql(f"CREATE TABLE {target.table_name(name)} ({columns}) USING parquet "
+              f"PARTITIONED BY ({PERIOD}) LOCATION '{location}'")
     spark.catalog.recoverPartitions(target.table_name(name))
     return True
 
