@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Options shared by the writer and the readers.
@@ -29,8 +30,14 @@ WRITE_OPTIONS = {
     "quoteAll": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
+# A quoted empty field ("") is an empty string, an unquoted one is NULL.  The
+# reader maps both to NULL by default, so quoted empties are read as this
+# marker and turned back into empty strings.
+_EMPTY_MARK = "\u0001empty\u0001"
+
 # Readers: records may span lines; an unquoted empty field is NULL.
 READ_OPTIONS = {
+    "emptyValue": _EMPTY_MARK,
     **CSV_OPTIONS,
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -51,10 +58,19 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode:
     writer.csv(path)
 
 
+def _restore_empty(df: DataFrame) -> DataFrame:
+    cols = [
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    return df.select(*cols)
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, failfast: bool = True) -> DataFrame:
     """Read CSV with declared names and types; a malformed value fails the read."""
-    return (spark.read.schema(schema).options(**READ_OPTIONS)
-            .option("mode", "FAILFAST" if failfast else "PERMISSIVE").csv(path))
+    return _restore_empty(spark.read.schema(schema).options(**READ_OPTIONS)
+                          .option("mode", "FAILFAST" if failfast else "PERMISSIVE").csv(path))
 
 
 def read_csv_inferred(spark: SparkSession, path: str, text_columns: Sequence[str] = ()) -> DataFrame:
@@ -70,4 +86,4 @@ def read_csv_inferred(spark: SparkSession, path: str, text_columns: Sequence[str
         T.StructField(f.name, T.StringType() if f.name in pinned else f.dataType, True)
         for f in inferred.fields
     ])
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    return _restore_empty(spark.read.schema(schema).options(**READ_OPTIONS).csv(path))
