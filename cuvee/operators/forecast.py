@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuvee.functions import month_shift
@@ -58,3 +58,43 @@ def units_forecast(revenue: DataFrame, until: str | None = None) -> DataFrame:
         F.greatest(raw, F.lit(0.0)).alias("forecast_units"),
         F.when(use_trend, F.lit("damped_trend")).otherwise(F.lit("mean")).alias("method"),
     )
+
+
+def forecast_backtest(revenue: DataFrame, min_history: int = MIN_TREND_MONTHS) -> DataFrame:
+    """Accuracy of ``units_forecast`` month by month, on months it did not see.
+
+    For every product row of month M, the product is forecast from its rows
+    of the months before M only, and compared with its actual units in M.
+    A least-squares fit needs only additive sums (n, sum t, sum u, sum t*t,
+    sum t*u), so each row's history is a running sum over the product's
+    earlier months: one window per product (at most one row per month), no
+    row is copied per target month.  Months before the ``min_history``-th
+    month of the data are not scored.
+    """
+    t = (month_index() - F.lit(2000 * 12)).cast("double")
+    series = (revenue.where(F.col("total_sales").isNotNull())
+              .select("product_id", PERIOD, t.alias("t"), F.col("total_sales").cast("double").alias("u")))
+    earlier = Window.partitionBy("product_id").orderBy(PERIOD).rowsBetween(Window.unboundedPreceding, -1)
+    sums = series.select(
+        "product_id", PERIOD, "t", "u",
+        F.count(F.lit(1)).over(earlier).alias("_n"),
+        F.sum("t").over(earlier).alias("_st"), F.sum("u").over(earlier).alias("_su"),
+        F.sum(F.col("t") * F.col("t")).over(earlier).alias("_stt"),
+        F.sum(F.col("t") * F.col("u")).over(earlier).alias("_stu"),
+    ).where(F.col("_n") > 0)
+    n, st, su, stt, stu = (F.col(c) for c in ("_n", "_st", "_su", "_stt", "_stu"))
+    denominator = n * stt - st * st
+    slope = F.when(denominator != 0, (n * stu - st * su) / denominator)
+    mean = su / n
+    trend = (su - slope * st) / n + slope * F.col("t")
+    use_trend = (n >= MIN_TREND_MONTHS) & slope.isNotNull()
+    forecast = F.greatest(F.when(use_trend, mean + F.lit(DAMPING) * (trend - mean)).otherwise(mean), F.lit(0.0))
+    months = sorted(r[PERIOD] for r in series.select(PERIOD).distinct().collect())
+    scored_months = months[min_history:]
+    scored = sums.where(F.col(PERIOD).isin(scored_months)).select(PERIOD, forecast.alias("f"), "u")
+    return scored.groupBy(PERIOD).agg(
+        F.count(F.lit(1)).cast("long").alias("products"),
+        F.avg(F.abs(F.col("f") - F.col("u"))).alias("mae"),
+        F.avg(F.col("f") - F.col("u")).alias("bias"),
+        F.avg(F.abs(F.col("u"))).alias("mean_units"),
+    )

@@ -30,7 +30,7 @@ from cuvee.plans import landing, outputs, round_trip
 from cuvee.plans.close import CloseOutputs, close_month, close_months, latest_complete_month
 from cuvee.plans.monthly import MonthlyClose
 from cuvee.schemas import PERIOD, PUBLISHED_SCHEMA, SOURCE_ORDER
-from cuvee.session import materialize, work_dir
+from cuvee.session import materialize, stage_table, work_dir
 from cuvee.sources.exports import read_exports
 from cuvee.sources.tables import CatalogTarget, read_published
 
@@ -81,13 +81,23 @@ def rank_link_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_rows_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row that cleaning removes, with the first reason that applies."""
+    """Every raw row that cleaning removes, with the first reason that applies.
+
+    The rejected rows are also written, with all their original columns and
+    the reason, to the job's quarantine folder (one table per export kind).
+    """
     plan = _plan(spark, data_dir)
-    return (
-        quarantine.rejected_erp(plan.erp_rows, plan.clean_erp)
-        .unionByName(quarantine.rejected_links(plan.link_rows, plan.clean_link))
-        .unionByName(quarantine.rejected_web(plan.web_rows, plan.clean_web))
-    )
+    dest = work_dir(spark, data_dir, "rejected_rows_by_reason")
+    rejected = {
+        "erp": stage_table(quarantine.rejected_erp(plan.erp_rows, plan.clean_erp), "rejected_erp"),
+        "link": stage_table(quarantine.rejected_links(plan.link_rows, plan.clean_link), "rejected_link"),
+        "web": stage_table(quarantine.rejected_web(plan.web_rows, plan.clean_web), "rejected_web"),
+    }
+    raw = {"erp": plan.erp_rows, "link": plan.link_rows, "web": plan.web_rows}
+    for kind, rows in rejected.items():
+        quarantine.quarantined_rows(raw[kind], rows.drop(PERIOD)).write.mode("overwrite") \
+            .partitionBy(PERIOD).parquet(f"{dest}/{kind}")
+    return rejected["erp"].unionByName(rejected["link"]).unionByName(rejected["web"])
 
 
 # Join, revenue, segments.
@@ -441,3 +451,8 @@ def units_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def premium_threshold_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Premium segmentation against prices pooled over the month and the two before."""
     return segmentation.premium_with_history(_plan(spark, data_dir).segmented)
+
+
+def units_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the forecast's error on that month when fitted on the months before."""
+    return forecast.forecast_backtest(_plan(spark, data_dir).revenue)

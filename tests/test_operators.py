@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cuvee.operators.cleaning import clean_erp
 from cuvee.operators.clusters import link_components
 from cuvee.operators.dedup import first_per_key
-from cuvee.operators.forecast import units_forecast
+from cuvee.operators.forecast import forecast_backtest, units_forecast
 from cuvee.operators.ordering import positions
 from cuvee.operators.segmentation import pooled_month_stats, premium_with_history
 from cuvee.plans.monthly import MonthlyClose
@@ -172,3 +172,14 @@ def test_no_python_udf_and_keyed_windows_in_core_plans(spark, data_root):
     for line in text.splitlines():
         if "Window [" in line or line.strip().startswith("Window"):
             assert "windowspecdefinition(period" in line or "[period" in line
+
+
+def test_backtest_matches_refitting_each_month(spark, data_root):
+    revenue = MonthlyClose.from_dir(spark, os.path.join(data_root, "sf0.001")).revenue
+    got = {r["period"]: r for r in forecast_backtest(revenue).collect()}
+    month = "2024-06"
+    fitted = units_forecast(revenue.where(F.col("period") < month), until="2024-05")
+    actual = revenue.where((F.col("period") == month) & F.col("total_sales").isNotNull())
+    pdf = fitted.join(actual.select("product_id", "total_sales"), "product_id").toPandas()
+    assert got[month]["products"] == len(pdf)
+    assert got[month]["mae"] == pytest.approx((pdf["forecast_units"] - pdf["total_sales"]).abs().mean())
