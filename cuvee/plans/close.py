@@ -73,7 +73,10 @@ def close_months(exports: Exports, outputs_at: CloseOutputs, blocking: bool = Fa
     )
     staged = staged.with_stages(
         clean_erp=staged.clean_erp, clean_link=staged.clean_link, clean_web=staged.clean_web,
-        segmented=stage_table(staged.segmented, "segmented"))
+        joined=stage_table(staged.joined, "joined"))
+    staged = staged.with_stages(
+        clean_erp=staged.clean_erp, clean_link=staged.clean_link, clean_web=staged.clean_web,
+        joined=staged.joined, segmented=stage_table(staged.segmented, "segmented"))
 
     # The gate table has one row per month and check: bounded, so one file.
     gates = stage_table(staged.blocking_checks().coalesce(1), "gates")

@@ -43,6 +43,11 @@ def _plan(spark: SparkSession, data_dir: str) -> MonthlyClose:
     return MonthlyClose.from_dir(spark, data_dir)
 
 
+def _staged_plan(spark: SparkSession, data_dir: str) -> MonthlyClose:
+    """A plan whose joined table is staged, for jobs that read it more than once."""
+    return MonthlyClose.from_dir(spark, data_dir, stage_joined=True)
+
+
 # Cleaning.
 
 def clean_erp_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,17 +119,17 @@ def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined products with the z-score of their price within the month."""
-    return _plan(spark, data_dir).scored
+    return _staged_plan(spark, data_dir).scored
 
 
 def premium_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined products labelled premium (z > 2) or ordinary."""
-    return _plan(spark, data_dir).segmented
+    return _staged_plan(spark, data_dir).segmented
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products, mean price, deviation and revenue per month and segment."""
-    return _plan(spark, data_dir).segment_summary
+    return _staged_plan(spark, data_dir).segment_summary
 
 
 def monthly_revenue_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +139,7 @@ def monthly_revenue_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined rows, total revenue, segment sizes and price statistics per month."""
-    return _plan(spark, data_dir).monthly_figures
+    return _staged_plan(spark, data_dir).monthly_figures
 
 
 def unmatched_web_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,12 +182,12 @@ def check_clean_keys_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_required_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Required columns of the clean and joined tables have no missing value."""
-    return _plan(spark, data_dir).check_required_not_null()
+    return _staged_plan(spark, data_dir).check_required_not_null()
 
 
 def check_join_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined table has as many rows as the clean web table, per month."""
-    return _plan(spark, data_dir).check_join_row_count()
+    return _staged_plan(spark, data_dir).check_join_row_count()
 
 
 def check_join_no_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,27 +207,27 @@ def check_revenue_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_expected_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined rows, total revenue and premium count match the expectations given."""
-    return _plan(spark, data_dir).check_expected_figures()
+    return _staged_plan(spark, data_dir).check_expected_figures()
 
 
 def check_segment_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed segments agree with z recomputed from the revenue table."""
-    return _plan(spark, data_dir).check_segment_membership()
+    return _staged_plan(spark, data_dir).check_segment_membership()
 
 
 def check_segment_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Premium plus ordinary sizes add up to the revenue table size."""
-    return _plan(spark, data_dir).check_segment_partition()
+    return _staged_plan(spark, data_dir).check_segment_partition()
 
 
 def check_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete month's joined prices have a defined, non-zero spread."""
-    return _plan(spark, data_dir).check_price_spread()
+    return _staged_plan(spark, data_dir).check_price_spread()
 
 
 def check_stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stage of each complete month has at least one row."""
-    return _plan(spark, data_dir).check_stage_row_counts()
+    return _staged_plan(spark, data_dir).check_stage_row_counts()
 
 
 def check_drop_complete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +237,7 @@ def check_drop_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failed blocking check of every month (reported, not raised)."""
-    return _plan(spark, data_dir).gate_failures()
+    return _staged_plan(spark, data_dir).gate_failures()
 
 
 # Profiles.
@@ -277,7 +282,7 @@ def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_revenue_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest-revenue products of each month."""
-    return analytics.top_revenue(_plan(spark, data_dir).revenue, 10)
+    return analytics.top_revenue(_staged_plan(spark, data_dir).revenue, 10)
 
 
 def unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,7 +323,7 @@ def approx_distinct_skus_by_month(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_price_quantiles_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of joined prices per month."""
-    return analytics.approx_price_quantiles(_plan(spark, data_dir).revenue)
+    return analytics.approx_price_quantiles(_staged_plan(spark, data_dir).revenue)
 
 
 # Across months.
@@ -335,17 +340,17 @@ def sku_mapping_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_trend_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's revenue against the previous calendar month."""
-    return history.revenue_trend(_plan(spark, data_dir).revenue)
+    return history.revenue_trend(_staged_plan(spark, data_dir).revenue)
 
 
 def premium_membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products entering or leaving the premium list month over month."""
-    return history.premium_membership_changes(_plan(spark, data_dir).segmented)
+    return history.premium_membership_changes(_staged_plan(spark, data_dir).segmented)
 
 
 def product_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last month, months present, units and revenue per product."""
-    return history.product_lifecycle(_plan(spark, data_dir).revenue)
+    return history.product_lifecycle(_staged_plan(spark, data_dir).revenue)
 
 
 # Runs that write outputs.  Each writes under the session's work folder for
@@ -445,14 +450,14 @@ def link_mapping_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def units_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's units per reconciled product, from its monthly history."""
-    return forecast.units_forecast(_plan(spark, data_dir).revenue)
+    return forecast.units_forecast(_staged_plan(spark, data_dir).revenue)
 
 
 def premium_threshold_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Premium segmentation against prices pooled over the month and the two before."""
-    return segmentation.premium_with_history(_plan(spark, data_dir).segmented)
+    return segmentation.premium_with_history(_staged_plan(spark, data_dir).segmented)
 
 
 def units_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the forecast's error on that month when fitted on the months before."""
-    return forecast.forecast_backtest(_plan(spark, data_dir).revenue)
+    return forecast.forecast_backtest(_staged_plan(spark, data_dir).revenue)

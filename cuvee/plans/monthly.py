@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cuvee.operators import checks, cleaning, reconcile, revenue, segmentation
 from cuvee.schemas import CHECK_SCHEMA, ERP_REQUIRED, PERIOD
+from cuvee.session import stage_table
 from cuvee.sources.exports import Exports, complete_periods, read_exports, with_period
 
 BY = (PERIOD,)
@@ -23,9 +24,10 @@ BY = (PERIOD,)
 class MonthlyClose:
     """All stages of the monthly reconciliation, per month."""
 
-    def __init__(self, exports: Exports, strict_links: bool = False):
+    def __init__(self, exports: Exports, strict_links: bool = False, stage_joined: bool = False):
         self.exports = exports
         self.strict_links = strict_links
+        self.stage_joined = stage_joined
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str, **kwargs) -> MonthlyClose:
@@ -84,7 +86,14 @@ class MonthlyClose:
     # Join, revenue, z-score, segments.
     @cached_property
     def joined(self) -> DataFrame:
-        return reconcile.bridge_join(self.clean_erp, self.clean_link, self.clean_web)
+        """The joined table; with ``stage_joined`` it is written once as Parquet.
+
+        Revenue rows and their per-month statistics both read the joined
+        table; staging it (narrow: eight columns) keeps the exports, above all
+        the wide web export, from being scanned and shuffled twice.
+        """
+        joined = reconcile.bridge_join(self.clean_erp, self.clean_link, self.clean_web)
+        return stage_table(joined, "joined") if self.stage_joined else joined
 
     @cached_property
     def revenue(self) -> DataFrame:
@@ -233,7 +242,7 @@ class MonthlyClose:
         Later stages are derived from the given ones, so a plan can resume from
         materialized data instead of recomputing it from the raw exports.
         """
-        other = MonthlyClose(self.exports, strict_links=self.strict_links)
+        other = MonthlyClose(self.exports, strict_links=self.strict_links, stage_joined=self.stage_joined)
         for name, df in stages.items():
             if not isinstance(getattr(type(self), name, None), cached_property):
                 raise ValueError(f"unknown stage: {name}")
