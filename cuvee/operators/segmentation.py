@@ -51,7 +51,14 @@ def attach_stats(df: DataFrame, stats: DataFrame, by: Sequence[str] = BY) -> Dat
     of rows whatever the data volume, so it is broadcast instead of moving the
     big side.  (A window over the month would put a whole month in one task.)
     """
-    return df.join(F.broadcast(stats), list(by), "left")
+    by = list(by)
+    if not by:
+        # Whole-table statistics: one row, joined on a constant key so the
+        # plan stays an equi-join.
+        key = "_whole_table"
+        return (df.withColumn(key, F.lit(0))
+                .join(F.broadcast(stats.withColumn(key, F.lit(0))), key, "left").drop(key))
+    return df.join(F.broadcast(stats), by, "left")
 
 
 def zscore(df: DataFrame, col: str = "price", by: Sequence[str] = BY) -> DataFrame:

@@ -46,13 +46,14 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite",
+              sep: str = ",") -> None:
     """Write ``df`` as CSV with a header (a folder of part files).
 
     With ``partition_by`` and the session's dynamic partition overwrite, only
     the partitions present in ``df`` are replaced.
     """
-    writer = df.write.mode(mode).options(**WRITE_OPTIONS)
+    writer = df.write.mode(mode).options(**WRITE_OPTIONS).option("sep", sep)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -67,23 +68,26 @@ def _restore_empty(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, failfast: bool = True) -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, failfast: bool = True,
+                   sep: str = ",") -> DataFrame:
     """Read CSV with declared names and types; a malformed value fails the read."""
-    return _restore_empty(spark.read.schema(schema).options(**READ_OPTIONS)
+    return _restore_empty(spark.read.schema(schema).options(**READ_OPTIONS).option("sep", sep)
                           .option("mode", "FAILFAST" if failfast else "PERMISSIVE").csv(path))
 
 
-def read_csv_inferred(spark: SparkSession, path: str, text_columns: Sequence[str] = ()) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, text_columns: Sequence[str] = (),
+                      sep: str = ",") -> DataFrame:
     """Read CSV with inferred types, keeping ``text_columns`` as text.
 
     Identifiers such as skus look numeric (``00123``) but are text; inference
     would turn them into numbers and lose leading zeros, so they are pinned to
-    strings while every other column keeps its inferred type.
+    strings while every other column keeps its inferred type.  The delimiter
+    is an argument: Spark does not detect it.
     """
-    inferred = spark.read.options(**READ_OPTIONS).option("inferSchema", "true").csv(path).schema
+    inferred = spark.read.options(**READ_OPTIONS).option("sep", sep).option("inferSchema", "true").csv(path).schema
     pinned = set(text_columns)
     schema = T.StructType([
         T.StructField(f.name, T.StringType() if f.name in pinned else f.dataType, True)
         for f in inferred.fields
     ])
-    return _restore_empty(spark.read.schema(schema).options(**READ_OPTIONS).csv(path))
+    return _restore_empty(spark.read.schema(schema).options(**READ_OPTIONS).option("sep", sep).csv(path))

@@ -10,6 +10,7 @@ import zipfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cuvee.operators import checks
 from cuvee.operators.checks import GateFailure
@@ -74,8 +75,6 @@ def test_reads_shared_strings_and_skipped_cells():
 
 
 def test_read_workbooks_types_rows_and_keeps_blanks(spark, scratch):
-    from pyspark.sql import types as T
-
     schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("s", T.StringType()),
                            T.StructField("x", T.DoubleType())])
     for name, rows in (("a", [[workbooks.Number("12"), "  Été ", workbooks.Number("1.5")], [], [None, "b", None]]),
@@ -195,3 +194,12 @@ def test_stream_matches_batch_after_a_restart(spark, scratch):
     assert sorted(published_rows(spark, out).select(*key).collect()) == sorted(batch.select(*key).collect())
     batches = spark.read.parquet(f"{out}/arrivals").select("batch_id").distinct().count()
     assert batches == len(manifest)
+
+
+def test_csv_with_another_delimiter(spark, scratch):
+    df = spark.createDataFrame([(1, "a;b", "x,y")], "id long, s string, t string")
+    write_csv(df, f"{scratch}/semi", sep=";")
+    with open(glob.glob(f"{_local(scratch)}/semi/part-*.csv")[0], encoding="utf-8") as fh:
+        assert fh.readline().strip() == "id;s;t"
+    assert read_csv_typed(spark, f"{scratch}/semi", df.schema, sep=";").collect() == df.collect()
+    assert read_csv_inferred(spark, f"{scratch}/semi", sep=";").collect()[0]["s"] == "a;b"

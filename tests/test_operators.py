@@ -16,7 +16,7 @@ from cuvee.operators.clusters import link_components
 from cuvee.operators.dedup import first_per_key
 from cuvee.operators.forecast import forecast_backtest, units_forecast
 from cuvee.operators.ordering import positions
-from cuvee.operators.segmentation import pooled_month_stats, premium_with_history
+from cuvee.operators.segmentation import pooled_month_stats, premium_with_history, zscore
 from cuvee.plans.monthly import MonthlyClose
 from cuvee.sources.exports import read_exports
 
@@ -183,3 +183,12 @@ def test_backtest_matches_refitting_each_month(spark, data_root):
     pdf = fitted.join(actual.select("product_id", "total_sales"), "product_id").toPandas()
     assert got[month]["products"] == len(pdf)
     assert got[month]["mae"] == pytest.approx((pdf["forecast_units"] - pdf["total_sales"]).abs().mean())
+
+
+def test_whole_table_zscore_without_grouping(spark):
+    df = spark.createDataFrame([(i, float(p)) for i, p in enumerate([10, 10, 10, 10, 10, 70])],
+                               "product_id long, price double")
+    plan = zscore(df, by=())
+    assert "CartesianProduct" not in plan._jdf.queryExecution().executedPlan().toString()
+    z = {r["product_id"]: r["z_score"] for r in plan.collect()}
+    assert z[5] == pytest.approx(50 / 600 ** 0.5)
