@@ -20,7 +20,9 @@ def link_components(links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
     minimum over two hops per round (product -> web id -> product), as two
     grouped aggregates: no pairs within a group are ever built, so a web id
     shared by a huge number of products costs one aggregate row, not a
-    quadratic fan-out.  Each round is checkpointed to cut the lineage, and
+    quadratic fan-out.  Each round also lets a product adopt its label's
+    label (pointer jumping), so a long chain converges in far fewer rounds
+    than its length.  Each round is checkpointed to cut the lineage, and
     rounds stop when no label changes.
     """
     edges = materialize(
@@ -32,7 +34,12 @@ def link_components(links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
                      .groupBy("id_web").agg(F.min("label").alias("web_label")))
         spread = (edges.join(web_label, "id_web")
                   .groupBy("product_id").agg(F.min("web_label").alias("label")))
-        new_labels = materialize(spread)
+        # Pointer jumping: a product also takes the label of its label, which
+        # is in the same component, so long chains shrink by half per round.
+        jumped = (spread.join(spread.select(F.col("product_id").alias("label"),
+                                            F.col("label").alias("_label_of_label")), "label", "left")
+                  .select("product_id", F.least("label", F.coalesce("_label_of_label", "label")).alias("label")))
+        new_labels = materialize(jumped)
         changed = (new_labels.join(labels.withColumnRenamed("label", "_old"), "product_id")
                    .where(F.col("label") != F.col("_old")).count())
         labels = new_labels
