@@ -98,6 +98,8 @@ def close_months(exports: Exports, outputs_at: CloseOutputs, blocking: bool = Fa
         lines = outputs.number_extract_lines(rows)
         outputs.write_segment_extracts(lines, outputs_at.path("extracts"))
         outputs.write_report_workbooks(rows.drop("z_score", "segment"), outputs_at.path("reports")).collect()
+    if published or not replace_months_only:
+        # A whole-table replacement with no passing month leaves empty tables.
         publish_tables(outputs.published_frames(rows), outputs_at.published,
                        replace_months_only=replace_months_only)
     return CloseResult(rows=rows, gates=gates, published_months=published, failed_months=failed)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,4 +121,7 @@ def read_published(spark: SparkSession, target: CatalogTarget | JdbcTarget, name
     if spark.catalog.tableExists(target.table_name(name)):
         spark.catalog.refreshTable(target.table_name(name))
         return spark.table(target.table_name(name))
-    return spark.read.parquet(target.table_path(name))
+    try:
+        return spark.read.schema(PUBLISHED_SCHEMA).parquet(target.table_path(name))
+    except AnalysisException:
+        return spark.createDataFrame([], PUBLISHED_SCHEMA)

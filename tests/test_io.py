@@ -16,6 +16,7 @@ from cuvee.operators import checks
 from cuvee.operators.checks import GateFailure
 from cuvee.plans import outputs
 from cuvee.plans.close import CloseOutputs, close_month, close_months
+from cuvee.plans.landing import land_exports
 from cuvee.plans.monthly import MonthlyClose
 from cuvee.plans.round_trip import csv_round_trip
 from cuvee.sources import workbooks
@@ -203,3 +204,27 @@ def test_csv_with_another_delimiter(spark, scratch):
         assert fh.readline().strip() == "id;s;t"
     assert read_csv_typed(spark, f"{scratch}/semi", df.schema, sep=";").collect() == df.collect()
     assert read_csv_inferred(spark, f"{scratch}/semi", sep=";").collect()[0]["s"] == "a;b"
+
+
+def test_landing_refuses_incomplete_months(spark, scratch):
+    exports = _two_months(spark)
+    files = exports.files.where(~((F.col("period") == "2024-02") & (F.col("kind") == "link")))
+    exports = type(exports)(files, exports.erp, exports.link, exports.web, exports.expected)
+    report = {r["file_id"]: r for r in land_exports(exports, f"{scratch}/raw").collect()}
+    assert len(report) == 5
+    assert all(r["complete"] == (r["period"] == "2024-01") for r in report.values())
+    assert report[100]["raw_rows"] == 10 and report[102]["raw_rows"] == 9
+    landed = spark.read.parquet(f"{scratch}/raw/erp")
+    assert {r["period"] for r in landed.select("period").distinct().collect()} == {"2024-01"}
+    assert landed.count() == 10
+
+
+def test_close_with_no_passing_month_publishes_empty_tables(spark, scratch):
+    exports = _two_months(spark, expected=[("2024-01", 1, None, None), ("2024-02", 1, None, None)])
+    result = close_months(exports, CloseOutputs(f"{scratch}/none"))
+    assert result.published_months == [] and result.rows.count() == 0
+    assert read_published(spark, result_target(scratch), "vins_premium").count() == 0
+
+
+def result_target(scratch: str) -> CatalogTarget:
+    return CloseOutputs(f"{scratch}/none").published
