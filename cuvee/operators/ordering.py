@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuvee.session import materialize
+from cuvee.session import stage_table
 
 
 def _sort_col(c: str | Column) -> Column:
@@ -36,10 +36,11 @@ def positions(df: DataFrame, group: Sequence[str], order: Sequence[str | Column]
     parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
     # Range bounds are sampled and the row ids depend on the sort, so the
-    # numbered layout is checkpointed once; every later step reads the same rows.
-    marked = materialize(
+    # numbered layout is written once; every later step reads the same rows.
+    marked = stage_table(
         ordered.withColumn("_pid", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
+        .withColumn("_row", F.monotonically_increasing_id()),
+        "positions",
     )
     local = marked.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid", *group).orderBy("_row")))

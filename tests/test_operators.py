@@ -17,6 +17,7 @@ from cuvee.operators.dedup import first_per_key
 from cuvee.operators.forecast import forecast_backtest, units_forecast
 from cuvee.operators.ordering import positions
 from cuvee.operators.segmentation import pooled_month_stats, premium_with_history, zscore
+from cuvee.plans.close import CloseOutputs, close_months
 from cuvee.plans.monthly import MonthlyClose
 from cuvee.sources.exports import read_exports
 
@@ -202,3 +203,14 @@ def test_long_chain_converges_in_few_rounds(spark):
     got = link_components(df, max_rounds=12).collect()
     assert {r["cluster_id"] for r in got} == {0}
     assert all(r["cluster_products"] == n and r["cluster_web_ids"] == n for r in got)
+
+
+def test_gate_report_months_are_exactly_the_unpublished_ones(spark, data_root, scratch):
+    exports = read_exports(spark, os.path.join(data_root, "sf0.01"))
+    failed = {r["period"] for r in MonthlyClose(exports).gate_failures().select("period").distinct().collect()}
+    result = close_months(exports, CloseOutputs(f"{scratch}/close"))
+    months = {r["period"] for r in exports.files.select("period").distinct().collect()}
+    assert set(result.published_months) == months - failed
+    assert set(result.failed_months) == failed
+    published = {r["period"] for r in result.rows.select("period").distinct().collect()}
+    assert published == set(result.published_months)
