@@ -11,6 +11,7 @@ other months alone.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -89,22 +90,48 @@ def close_months(exports: Exports, outputs_at: CloseOutputs, blocking: bool = Fa
 
     keep = F.col(PERIOD).isin(published)
     rows = staged.segmented.where(keep)
+    writes = []
     if published:
         for name, df in (("clean/erp", staged.clean_erp), ("clean/link", staged.clean_link),
                          ("clean/web", staged.clean_web)):
-            df.where(keep).write.mode("overwrite").partitionBy(PERIOD).parquet(outputs_at.path(name))
-        rows.drop("z_score", "segment").write.mode("overwrite").partitionBy(PERIOD) \
-            .parquet(outputs_at.path("ca_par_produit"))
-        lines = outputs.number_extract_lines(rows)
-        outputs.write_segment_extracts(lines, outputs_at.path("extracts"))
-        outputs.write_report_workbooks(rows.drop("z_score", "segment"), outputs_at.path("reports")).collect()
+            writes.append(_writer(df.where(keep), outputs_at.path(name)))
+        writes.append(_writer(rows.drop("z_score", "segment"), outputs_at.path("ca_par_produit")))
+        writes.append(lambda: outputs.write_segment_extracts(
+            outputs.number_extract_lines(rows), outputs_at.path("extracts")))
+        writes.append(lambda: outputs.write_report_workbooks(
+            rows.drop("z_score", "segment"), outputs_at.path("reports")).collect())
     if published or not replace_months_only:
         # A whole-table replacement with no passing month leaves empty tables.
-        publish_tables(outputs.published_frames(rows), outputs_at.published,
-                       replace_months_only=replace_months_only)
+        writes.append(lambda: publish_tables(outputs.published_frames(rows), outputs_at.published,
+                                             replace_months_only=replace_months_only))
+    _run_together(writes)
     return CloseResult(rows=rows, gates=gates, published_months=published, failed_months=failed)
 
 
+def _writer(df: DataFrame, path: str):
+    def write() -> None:
+        df.write.mode("overwrite").partitionBy(PERIOD).parquet(path)
+
+    return write
+
+
+def _run_together(writes: list) -> None:
+    """Submit independent output jobs at once; Spark runs their tasks side by side.
+
+    Every output reads the same staged tables and writes its own folder, so
+    they do not depend on each other; small month-sized jobs would otherwise
+    leave most executors idle while they run one after the other.  The first
+    error is raised after all have finished.
+    """
+    if not writes:
+        return
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        futures = [pool.submit(w) for w in writes]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+
+
 def close_month(exports: Exports, month: str, outputs_at: CloseOutputs) -> CloseResult:
     """The monthly run for one month: only its files are read.
 
