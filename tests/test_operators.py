@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cuvee.operators import analytics
 from cuvee.operators.cleaning import clean_erp
 from cuvee.operators.clusters import link_components
 from cuvee.operators.dedup import first_per_key
@@ -214,3 +215,37 @@ def test_gate_report_months_are_exactly_the_unpublished_ones(spark, data_root, s
     assert set(result.failed_months) == failed
     published = {r["period"] for r in result.rows.select("period").distinct().collect()}
     assert published == set(result.published_months)
+
+
+def test_approx_distinct_skus_within_two_percent(spark, data_root):
+    plan = MonthlyClose.from_dir(spark, os.path.join(data_root, "sf0.1"))
+    got = {r["period"]: r for r in analytics.approx_distinct_skus(plan.web_rows).collect()}
+    exact = (plan.web_rows.where(F.col("sku").isNotNull()).groupBy("period").agg(
+        F.count_distinct("sku").alias("all"),
+        F.count_distinct(F.when(F.col("post_type") == "product", F.col("sku"))).alias("product")).collect())
+    assert len(exact) == len(got)
+    for r in exact:
+        assert abs(got[r["period"]]["approx_skus"] - r["all"]) <= 0.02 * r["all"]
+        assert abs(got[r["period"]]["approx_product_skus"] - r["product"]) <= 0.02 * max(r["product"], 1)
+
+
+def test_approx_quantiles_rank_within_one_percent(spark, data_root):
+    revenue = MonthlyClose.from_dir(spark, os.path.join(data_root, "sf0.1")).revenue
+    got = {r["period"]: r for r in analytics.approx_price_quantiles(revenue).collect()}
+    prices = revenue.select("period", "price").toPandas()
+    for period, group in prices.groupby("period"):
+        values = group["price"].to_numpy()
+        n = len(values)
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            v = got[period][col]
+            assert v in set(values)
+            rank = (values <= v).sum()
+            assert abs(rank - q * n) <= 0.01 * n + 1
+
+
+def test_close_rows_are_the_segmented_rows_of_published_months(spark, data_root, scratch):
+    exports = read_exports(spark, os.path.join(data_root, "sf0.001"))
+    result = close_months(exports, CloseOutputs(f"{scratch}/close"))
+    expected = MonthlyClose(exports).segmented.where(F.col("period").isin(result.published_months))
+    assert sorted(map(_rounded_z, result.rows.collect()), key=repr) == \
+        sorted(map(_rounded_z, expected.collect()), key=repr)
