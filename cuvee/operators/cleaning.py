@@ -68,7 +68,7 @@ def clean_links_strict(links: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     )
 
 
-def is_product_row(df: DataFrame) -> F.Column:
+def is_product_row() -> F.Column:
     """A web row that describes a product and has a sku (exact text)."""
     return F.col("sku").isNotNull() & (F.col("post_type") == F.lit(PRODUCT_POST_TYPE))
 
@@ -80,10 +80,10 @@ def clean_web(web: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     first; a NULL ``total_sales`` is kept (the not-null gate reports it).  All
     columns pass through unchanged.
     """
-    return first_per_key(web.where(is_product_row(web)), [*by, "sku"], SOURCE_ORDER)
+    return first_per_key(web.where(is_product_row()), [*by, "sku"], SOURCE_ORDER)
 
 
-def blank_row(df: DataFrame, data_columns: Sequence[str] = WEB_DATA) -> F.Column:
+def blank_row(data_columns: Sequence[str] = WEB_DATA) -> F.Column:
     """True when every listed data column is NULL (an empty string is a value)."""
     cond = F.lit(True)
     for c in data_columns:
@@ -93,4 +93,4 @@ def blank_row(df: DataFrame, data_columns: Sequence[str] = WEB_DATA) -> F.Column
 
 def drop_blank_rows(df: DataFrame, data_columns: Sequence[str] = WEB_DATA) -> DataFrame:
     """Rows that carry at least one value in their data columns."""
-    return df.where(~blank_row(df, data_columns))
+    return df.where(~blank_row(data_columns))

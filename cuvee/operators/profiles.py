@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuvee.functions import month_shift
-from cuvee.operators.cleaning import blank_row
+from cuvee.operators.cleaning import blank_row, is_product_row
 from cuvee.operators.dedup import surplus_by_group
 from cuvee.operators.ordering import positions
 from cuvee.schemas import ERP_REQUIRED, PERIOD, PRODUCT_POST_TYPE, SOURCE_ORDER, WEB_DATA
@@ -31,7 +31,7 @@ def _count(cond) -> F.Column:
 def web_export_profile(web_rows: DataFrame) -> DataFrame:
     """Rows, blank rows, row types, missing and repeated skus per month."""
     slim = web_rows.select(
-        PERIOD, *SOURCE_ORDER, "post_type", "sku", blank_row(web_rows, WEB_DATA).alias("_blank"),
+        PERIOD, *SOURCE_ORDER, "post_type", "sku", blank_row(WEB_DATA).alias("_blank"),
     ).distinct()
     is_product = F.col("post_type") == F.lit(PRODUCT_POST_TYPE)
     per_sku = slim.groupBy(PERIOD, "sku").agg(
@@ -166,8 +166,7 @@ def erp_conflicting_duplicates(erp_rows: DataFrame) -> DataFrame:
 
 def web_conflicting_duplicates(web_rows: DataFrame) -> DataFrame:
     """Web skus with several product rows in a month whose units sold disagree."""
-    product = (F.col("sku").isNotNull()) & (F.col("post_type") == F.lit(PRODUCT_POST_TYPE))
-    once = web_rows.where(product).select(PERIOD, *SOURCE_ORDER, "sku", "total_sales").distinct()
+    once = web_rows.where(is_product_row()).select(PERIOD, *SOURCE_ORDER, "sku", "total_sales").distinct()
     variants = once.groupBy(PERIOD, "sku", "total_sales").agg(
         F.count(F.lit(1)).alias("_rows"), F.min(F.struct(*SOURCE_ORDER)).alias("_first"))
     return (

@@ -43,7 +43,7 @@ def rejected_links(link_rows: DataFrame, clean_links: DataFrame) -> DataFrame:
 
 def rejected_web(web_rows: DataFrame, clean_web: DataFrame) -> DataFrame:
     once = web_rows.select(PERIOD, *SOURCE_ORDER, "sku", "post_type",
-                           blank_row(web_rows, WEB_DATA).alias("_blank")).distinct()
+                           blank_row(WEB_DATA).alias("_blank")).distinct()
     reason = (
         F.when(F.col("_blank"), F.lit("blank"))
         .when(F.col("sku").isNull(), F.lit("missing_key"))

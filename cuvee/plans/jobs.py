@@ -77,7 +77,7 @@ def clean_web_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_blank_web_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions of the web rows that carry at least one value."""
     web = read_exports(spark, data_dir).web
-    return web.where(~blank_row(web)).select(*SOURCE_ORDER).distinct()
+    return web.where(~blank_row()).select(*SOURCE_ORDER).distinct()
 
 
 def rank_link_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,8 @@
 from cuvee.sources.exports import (
     Exports,
     complete_periods,
-    landed_once,
     read_exports,
     with_period,
 )
 
-__all__ = ["Exports", "complete_periods", "landed_once", "read_exports", "with_period"]
+__all__ = ["Exports", "complete_periods", "read_exports", "with_period"]

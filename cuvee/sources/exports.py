@@ -97,13 +97,3 @@ def complete_periods(files: DataFrame) -> DataFrame:
         .where(F.col("kinds") == len(EXPORT_KINDS))
         .select(PERIOD)
     )
-
-
-def landed_once(rows: DataFrame, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
-    """Each landed row once: copies share ``(file_id, src_row)`` and all values.
-
-    A distinct over the (pruned) columns is a hash aggregate with a map-side
-    partial step, so copies collapse before the shuffle.
-    """
-    cols = list(columns) if columns is not None else rows.columns
-    return rows.select(*cols).distinct()
