@@ -21,7 +21,7 @@ def land_exports(exports: Exports, dest: str) -> DataFrame:
     complete = complete_periods(exports.files)
     counts = []
     for kind, rows in (("erp", exports.erp), ("link", exports.link), ("web", exports.web)):
-        landed = with_period(rows, exports.files).join(F.broadcast(complete), PERIOD, "left_semi")
+        landed = with_period(rows, exports.files, exports.manifest_is_small).join(F.broadcast(complete), PERIOD, "left_semi")
         landed.write.mode("overwrite").partitionBy(PERIOD).parquet(f"{dest.rstrip('/')}/{kind}")
         counts.append(rows.select(*SOURCE_ORDER).distinct().groupBy("file_id")
                       .agg(F.count(F.lit(1)).alias("raw_rows")).withColumn("kind", F.lit(kind)))

@@ -44,15 +44,15 @@ class MonthlyClose:
 
     @cached_property
     def erp_rows(self) -> DataFrame:
-        return with_period(self.exports.erp, self.files)
+        return with_period(self.exports.erp, self.files, self.exports.manifest_is_small)
 
     @cached_property
     def link_rows(self) -> DataFrame:
-        return with_period(self.exports.link, self.files)
+        return with_period(self.exports.link, self.files, self.exports.manifest_is_small)
 
     @cached_property
     def web_rows(self) -> DataFrame:
-        return with_period(self.exports.web, self.files)
+        return with_period(self.exports.web, self.files, self.exports.manifest_is_small)
 
     @cached_property
     def complete_periods(self) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,12 @@ from pyspark.sql import functions as F
 from cuvee.schemas import EXPORT_KINDS, PERIOD
 
 
+# Manifests of up to this many files are broadcast to the export scans (about
+# 40 bytes per file once pruned to file_id and period); a larger manifest is
+# joined by shuffling on file_id instead.
+MANIFEST_BROADCAST_MAX_FILES = 2_000_000
+
+
 @dataclass(frozen=True)
 class Exports:
     """The five landed tables of the monthly drops."""
@@ -25,6 +32,11 @@ class Exports:
     web: DataFrame
     expected: DataFrame | None = None
 
+    @cached_property
+    def manifest_is_small(self) -> bool:
+        """Whether the manifest has a proven size bound for broadcasting."""
+        return self.files.limit(MANIFEST_BROADCAST_MAX_FILES + 1).count() <= MANIFEST_BROADCAST_MAX_FILES
+
     def restrict_to_files(self, files: DataFrame) -> Exports:
         """The same exports, seen as if only ``files`` had landed."""
         ids = files.select("file_id")
@@ -75,15 +87,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def with_period(rows: DataFrame, files: DataFrame) -> DataFrame:
+def with_period(rows: DataFrame, files: DataFrame, broadcast_manifest: bool = False) -> DataFrame:
     """Attach the month of each row's file, as the first column.
 
-    The manifest has one row per landed file, far fewer than export rows.  No
-    broadcast is forced: Spark broadcasts it when its measured size is under
-    ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution re-checks at
-    run time) and falls back to a sort-merge join when the manifest is large.
+    The manifest has one row per landed file, far fewer than export rows.
+    With ``broadcast_manifest`` (set when its row count is checked, see
+    ``Exports.manifest_is_small``) every export scan joins it locally, so a
+    file that holds a large share of the rows never meets a shuffle;
+    otherwise Spark chooses from measured sizes and shuffles on file_id, with
+    adaptive execution splitting a skewed file.
     """
     manifest = files.select("file_id", PERIOD)
+    if broadcast_manifest:
+        manifest = F.broadcast(manifest)
     joined = rows.join(manifest, "file_id", "inner")
     return joined.select(PERIOD, *rows.columns)
 
