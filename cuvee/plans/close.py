@@ -87,6 +87,11 @@ def close_months(exports: Exports, outputs_at: CloseOutputs, blocking: bool = Fa
         enforce(gates, blocking=True)
     complete = {r[PERIOD] for r in staged.complete_periods.collect()}
     published = sorted(complete - set(failed))
+    # One row per month closed here, replaced on rerun: readers of the
+    # month-partitioned outputs use it to know which months currently stand.
+    status = [(m, m in published) for m in sorted(complete | set(failed))]
+    (staged.spark.createDataFrame(status, "period string, published boolean").coalesce(1)
+     .write.mode("overwrite").partitionBy(PERIOD).parquet(outputs_at.path("status")))
 
     keep = F.col(PERIOD).isin(published)
     rows = staged.segmented.where(keep)

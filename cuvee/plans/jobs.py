@@ -461,3 +461,8 @@ def premium_threshold_with_history(spark: SparkSession, data_dir: str) -> DataFr
 def units_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the forecast's error on that month when fitted on the months before."""
     return forecast.forecast_backtest(_staged_plan(spark, data_dir).revenue)
+
+
+def month_close_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: files landed, kinds present, joined rows, failed checks, published or not."""
+    return _staged_plan(spark, data_dir).close_status()

@@ -248,3 +248,24 @@ class MonthlyClose:
                 raise ValueError(f"unknown stage: {name}")
             other.__dict__[name] = df
         return other
+
+    def close_status(self) -> DataFrame:
+        """Per month: landed kinds, failed blocking checks, and whether it is published.
+
+        A month is published when its drop is complete and none of its
+        blocking checks failed, which is what a close of that month writes.
+        """
+        kinds = self.files.groupBy(PERIOD).agg(
+            F.count_distinct(F.when(F.col("kind").isin("erp", "link", "web"), F.col("kind")))
+            .cast("long").alias("kinds_landed"),
+            F.count(F.lit(1)).cast("long").alias("files_landed"))
+        failed = self.gate_failures().groupBy(PERIOD).agg(
+            F.count(F.lit(1)).cast("long").alias("failed_checks"))
+        rows = self.segmented.groupBy(PERIOD).agg(F.count(F.lit(1)).cast("long").alias("joined_rows"))
+        out = kinds.join(failed, PERIOD, "left").join(rows, PERIOD, "left")
+        failed_checks = F.coalesce("failed_checks", F.lit(0)).cast("long")
+        return out.select(
+            PERIOD, "files_landed", "kinds_landed",
+            F.coalesce("joined_rows", F.lit(0)).cast("long").alias("joined_rows"),
+            failed_checks.alias("failed_checks"),
+            ((F.col("kinds_landed") == 3) & (failed_checks == 0)).alias("published"))

@@ -249,3 +249,13 @@ def test_close_rows_are_the_segmented_rows_of_published_months(spark, data_root,
     expected = MonthlyClose(exports).segmented.where(F.col("period").isin(result.published_months))
     assert sorted(map(_rounded_z, result.rows.collect()), key=repr) == \
         sorted(map(_rounded_z, expected.collect()), key=repr)
+
+
+def test_close_status_agrees_with_the_close(spark, data_root, scratch):
+    exports = read_exports(spark, os.path.join(data_root, "sf0.001"))
+    status = {r["period"]: r for r in MonthlyClose(exports).close_status().collect()}
+    result = close_months(exports, CloseOutputs(f"{scratch}/close"))
+    assert {p for p, r in status.items() if r["published"]} == set(result.published_months)
+    assert all(r["failed_checks"] > 0 for p, r in status.items() if p in result.failed_months)
+    written = {r["period"]: r["published"] for r in spark.read.parquet(f"{scratch}/close/status").collect()}
+    assert written == {p: r["published"] for p, r in status.items()}
