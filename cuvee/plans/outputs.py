@@ -55,6 +55,17 @@ def write_segment_extracts(lines: DataFrame, dest: str) -> None:
     ordered = (lines.repartitionByRange(parts, PERIOD, "segment", "line")
                .sortWithinPartitions(PERIOD, "segment", "line"))
     write_csv(ordered.select(PERIOD, "segment", *EXTRACT_COLUMNS), dest, partition_by=[PERIOD, "segment"])
+    # A month without premium (or ordinary) products still gets that extract,
+    # with its header only.  Segment sizes per month are a bounded table.
+    sizes = lines.groupBy(PERIOD).agg(
+        F.count_if(F.col("segment") == PREMIUM).alias(PREMIUM),
+        F.count_if(F.col("segment") == ORDINARY).alias(ORDINARY)).collect()
+    header = (",".join(EXTRACT_COLUMNS) + "\n").encode("utf-8")
+    for row in sizes:
+        for seg in (PREMIUM, ORDINARY):
+            if row[seg] == 0:
+                workbooks.write_bytes(
+                    f"{dest.rstrip('/')}/{PERIOD}={row[PERIOD]}/segment={seg}/part-00000-header-only.csv", header)
 
 
 def read_segment_extracts(spark: SparkSession, dest: str) -> DataFrame:

@@ -228,3 +228,18 @@ def test_close_with_no_passing_month_publishes_empty_tables(spark, scratch):
 
 def result_target(scratch: str) -> CatalogTarget:
     return CloseOutputs(f"{scratch}/none").published
+
+
+def test_month_without_premium_gets_a_header_only_extract(spark, scratch):
+    rows = [("2024-01", i, f"s{i}", "n", float(i), 1, 1.0, 0.0, "ordinary") for i in range(5)]
+    seg = spark.createDataFrame(rows, "period string, product_id long, sku string, nom_produit string, "
+                                "price double, total_sales long, ca_produit double, z_score double, "
+                                "segment string")
+    outputs.write_segment_extracts(outputs.number_extract_lines(seg), f"{scratch}/ex")
+    premium = glob.glob(f"{_local(scratch)}/ex/period=2024-01/segment=premium/*.csv")
+    assert len(premium) == 1
+    with open(premium[0], encoding="utf-8") as fh:
+        assert fh.read() == ",".join(outputs.EXTRACT_COLUMNS) + "\n"
+    back = outputs.read_segment_extracts(spark, f"{scratch}/ex")
+    assert back.where(F.col("segment") == "premium").count() == 0
+    assert back.where(F.col("segment") == "ordinary").count() == 5
