@@ -17,13 +17,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cuvee.operators import checks
 from cuvee.operators.checks import GateFailure, enforce
 from cuvee.plans import outputs
 from cuvee.plans.monthly import MonthlyClose
 from cuvee.schemas import PERIOD
 from cuvee.session import stage_table
 from cuvee.sources.exports import Exports, complete_periods
-from cuvee.sources.tables import CatalogTarget, JdbcTarget, publish_tables
+from cuvee.sources.tables import CatalogTarget, JdbcTarget, publish_tables, read_published
 
 
 @dataclass
@@ -49,6 +50,7 @@ class CloseResult:
     gates: DataFrame           # every blocking check of every month
     published_months: list[str]
     failed_months: list[str]
+    published_checks: DataFrame | None = None   # reported, never blocking
 
 
 def latest_complete_month(exports: Exports) -> str | None:
@@ -105,12 +107,36 @@ def close_months(exports: Exports, outputs_at: CloseOutputs, blocking: bool = Fa
             outputs.number_extract_lines(rows), outputs_at.path("extracts")))
         writes.append(lambda: outputs.write_report_workbooks(
             rows.drop("z_score", "segment"), outputs_at.path("reports")).collect())
-    if published or not replace_months_only:
+    publishing = bool(published) or not replace_months_only
+    if publishing:
         # A whole-table replacement with no passing month leaves empty tables.
         writes.append(lambda: publish_tables(outputs.published_frames(rows), outputs_at.published,
                                              replace_months_only=replace_months_only))
     _run_together(writes)
-    return CloseResult(rows=rows, gates=gates, published_months=published, failed_months=failed)
+    published_checks = None
+    if publishing:
+        published_checks = check_publication(rows, published, outputs_at, exports.expected)
+        published_checks.write.mode("overwrite").partitionBy(PERIOD).parquet(outputs_at.path("published_checks"))
+    return CloseResult(rows=rows, gates=gates, published_months=published, failed_months=failed,
+                       published_checks=published_checks)
+
+
+def check_publication(rows: DataFrame, months: list[str], outputs_at: CloseOutputs,
+                      expected: DataFrame | None) -> DataFrame:
+    """Compare the published tables, for the months just closed, with their source rows.
+
+    Reported and written, never raised: a publication problem does not undo
+    a month whose gates passed.  The rows are staged since several checks read
+    them.
+    """
+    spark = rows.sparkSession
+    keep = F.col(PERIOD).isin(months)
+    local = outputs.published_frames(rows)
+    remote = {n: read_published(spark, outputs_at.published, n).where(keep) for n in local}
+    if expected is not None:
+        expected = expected.where(keep)
+    result = checks.check_published(local, remote, expected, outputs.REVENUE_TABLE, outputs.PREMIUM_TABLE)
+    return stage_table(result.coalesce(1), "published_checks")
 
 
 def _writer(df: DataFrame, path: str):

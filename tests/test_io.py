@@ -243,3 +243,15 @@ def test_month_without_premium_gets_a_header_only_extract(spark, scratch):
     back = outputs.read_segment_extracts(spark, f"{scratch}/ex")
     assert back.where(F.col("segment") == "premium").count() == 0
     assert back.where(F.col("segment") == "ordinary").count() == 5
+
+
+def test_close_checks_the_published_tables(spark, scratch):
+    exports = _two_months(spark, expected=[("2024-01", None, 170.0, 1)])
+    result = close_months(exports, CloseOutputs(f"{scratch}/pubcheck"))
+    rows = result.published_checks.collect()
+    assert rows and all(r["passed"] for r in rows)
+    assert {(r["check"], r["subject"]) for r in rows if r["period"] == "2024-01"} >= {
+        ("row_count", "ca_par_produit"), ("total_revenue", "ca_par_produit"), ("premium_count", "vins_premium")}
+    one = close_month(exports, "2024-02", CloseOutputs(f"{scratch}/pubcheck"))
+    assert {r["period"] for r in one.published_checks.collect()} == {"2024-02"}
+    assert spark.read.parquet(f"{scratch}/pubcheck/published_checks").select("period").distinct().count() == 2
