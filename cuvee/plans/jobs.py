@@ -2,8 +2,9 @@
 
 Every job reads the whole tables (``export_files``, ``erp_export``,
 ``link_export``, ``web_export`` and, where needed, ``expected_figures``) and
-returns a DataFrame; nothing is collected.  Jobs that also write files do so
-under the session's shared work folder (see ``cuvee.session.work_dir``).
+returns a DataFrame.  Only bounded results ever reach the driver (the list of
+months, failed checks).  Jobs that also write files do so under the session's
+shared work folder (see ``cuvee.session.work_dir``).
 """
 
 from __future__ import annotations
@@ -392,13 +393,8 @@ def _published_rows(spark: SparkSession, outs: CloseOutputs, names: list[str]) -
 
 def verify_published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the published tables with the results they came from (never raises)."""
-    exports = read_exports(spark, data_dir)
     outs = _outputs(spark, data_dir, "publish_result_tables")
-    result = close_months(exports, outs)
-    local = outputs.published_frames(result.rows)
-    remote = {n: read_published(spark, outs.published, n) for n in local}
-    return checks.check_published(local, remote, exports.expected,
-                                  outputs.REVENUE_TABLE, outputs.PREMIUM_TABLE)
+    return close_months(read_exports(spark, data_dir), outs).published_checks
 
 
 def write_segment_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
