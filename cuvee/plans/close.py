@@ -11,7 +11,6 @@ other months alone.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,7 +21,7 @@ from cuvee.operators.checks import GateFailure, enforce
 from cuvee.plans import outputs
 from cuvee.plans.monthly import MonthlyClose
 from cuvee.schemas import PERIOD
-from cuvee.session import stage_table
+from cuvee.session import run_together, stage_table
 from cuvee.sources.exports import Exports, complete_periods
 from cuvee.sources.tables import CatalogTarget, JdbcTarget, publish_tables, read_published
 
@@ -112,7 +111,7 @@ def close_months(exports: Exports, outputs_at: CloseOutputs, blocking: bool = Fa
         # A whole-table replacement with no passing month leaves empty tables.
         writes.append(lambda: publish_tables(outputs.published_frames(rows), outputs_at.published,
                                              replace_months_only=replace_months_only))
-    _run_together(writes)
+    run_together(writes)
     published_checks = None
     if publishing:
         published_checks = check_publication(rows, published, outputs_at, exports.expected)
@@ -146,23 +145,6 @@ def _writer(df: DataFrame, path: str):
     return write
 
 
-def _run_together(writes: list) -> None:
-    """Submit independent output jobs at once; Spark runs their tasks side by side.
-
-    Every output reads the same staged tables and writes its own folder, so
-    they do not depend on each other; small month-sized jobs would otherwise
-    leave most executors idle while they run one after the other.  The first
-    error is raised after all have finished.
-    """
-    if not writes:
-        return
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        futures = [pool.submit(w) for w in writes]
-    errors = [f.exception() for f in futures if f.exception() is not None]
-    if errors:
-        raise errors[0]
-
-
 def close_month(exports: Exports, month: str, outputs_at: CloseOutputs) -> CloseResult:
     """The monthly run for one month: only its files are read.
 

@@ -31,7 +31,7 @@ from cuvee.plans import landing, outputs, round_trip
 from cuvee.plans.close import CloseOutputs, close_month, close_months, latest_complete_month
 from cuvee.plans.monthly import MonthlyClose
 from cuvee.schemas import PERIOD, PUBLISHED_SCHEMA, SOURCE_ORDER
-from cuvee.session import materialize, stage_table, work_dir
+from cuvee.session import materialize, run_together, stage_table, work_dir
 from cuvee.sources.exports import read_exports
 from cuvee.sources.tables import CatalogTarget, read_published
 
@@ -94,15 +94,19 @@ def rejected_rows_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     plan = _plan(spark, data_dir)
     dest = work_dir(spark, data_dir, "rejected_rows_by_reason")
-    rejected = {
-        "erp": stage_table(quarantine.rejected_erp(plan.erp_rows, plan.clean_erp), "rejected_erp"),
-        "link": stage_table(quarantine.rejected_links(plan.link_rows, plan.clean_link), "rejected_link"),
-        "web": stage_table(quarantine.rejected_web(plan.web_rows, plan.clean_web), "rejected_web"),
-    }
+    erp, link, web = run_together([
+        lambda: stage_table(quarantine.rejected_erp(plan.erp_rows, plan.clean_erp), "rejected_erp"),
+        lambda: stage_table(quarantine.rejected_links(plan.link_rows, plan.clean_link), "rejected_link"),
+        lambda: stage_table(quarantine.rejected_web(plan.web_rows, plan.clean_web), "rejected_web"),
+    ])
+    rejected = {"erp": erp, "link": link, "web": web}
     raw = {"erp": plan.erp_rows, "link": plan.link_rows, "web": plan.web_rows}
-    for kind, rows in rejected.items():
-        quarantine.quarantined_rows(raw[kind], rows.drop(PERIOD)).write.mode("overwrite") \
-            .partitionBy(PERIOD).parquet(f"{dest}/{kind}")
+
+    def write(kind: str):
+        full = quarantine.quarantined_rows(raw[kind], rejected[kind].drop(PERIOD))
+        return lambda: full.write.mode("overwrite").partitionBy(PERIOD).parquet(f"{dest}/{kind}")
+
+    run_together([write(kind) for kind in rejected])
     return rejected["erp"].unionByName(rejected["link"]).unionByName(rejected["web"])
 
 

@@ -6,9 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuvee.schemas import PERIOD, SOURCE_ORDER
+from cuvee.session import run_together
 from cuvee.sources.exports import Exports, complete_periods, with_period
 
 
+def _writer(df: DataFrame, path: str):
+    def write() -> None:
+        df.write.mode("overwrite").partitionBy(PERIOD).parquet(path)
+
+    return write
+
+
 def land_exports(exports: Exports, dest: str) -> DataFrame:
     """Copy complete months' rows to ``dest/<kind>``; report raw rows per file.
 
@@ -20,11 +28,14 @@ def land_exports(exports: Exports, dest: str) -> DataFrame:
     """
     complete = complete_periods(exports.files)
     counts = []
+    writes = []
     for kind, rows in (("erp", exports.erp), ("link", exports.link), ("web", exports.web)):
-        landed = with_period(rows, exports.files, exports.manifest_is_small).join(F.broadcast(complete), PERIOD, "left_semi")
-        landed.write.mode("overwrite").partitionBy(PERIOD).parquet(f"{dest.rstrip('/')}/{kind}")
+        landed = with_period(rows, exports.files, exports.manifest_is_small) \
+            .join(F.broadcast(complete), PERIOD, "left_semi")
+        writes.append(_writer(landed, f"{dest.rstrip('/')}/{kind}"))
         counts.append(rows.select(*SOURCE_ORDER).distinct().groupBy("file_id")
                       .agg(F.count(F.lit(1)).alias("raw_rows")).withColumn("kind", F.lit(kind)))
+    run_together(writes)
     all_counts = counts[0].unionByName(counts[1]).unionByName(counts[2])
     flagged = complete.withColumn("complete", F.lit(True))
     return (

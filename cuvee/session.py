@@ -8,6 +8,8 @@ timing runs, and is the one place that sets a checkpoint folder of its own.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 import os
 import tempfile
 import uuid
@@ -107,3 +109,22 @@ def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/stages/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def run_together(actions: Sequence[Callable[[], object]]) -> list:
+    """Run independent Spark actions at once and return their results in order.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    small jobs that each use a few tasks (writes of month-sized outputs, say)
+    do not leave the executors idle while they wait for one another.  Every
+    action must write its own output.  The first error is raised once all
+    have finished.
+    """
+    if not actions:
+        return []
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(a) for a in actions]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+    return [f.result() for f in futures]
