@@ -81,7 +81,8 @@ def close_months(exports: Exports, outputs_at: CloseOutputs, blocking: bool = Fa
         joined=staged.joined, segmented=stage_table(staged.segmented, "segmented"))
 
     # The gate table has one row per month and check: bounded, so one file.
-    gates = stage_table(staged.blocking_checks().coalesce(1), "gates")
+    # repartition (not coalesce) keeps the checks' own stages parallel.
+    gates = stage_table(staged.blocking_checks().repartition(1), "gates")
     gates.write.mode("overwrite").partitionBy(PERIOD).parquet(outputs_at.path("gates"))
     failed = sorted(r[PERIOD] for r in gates.where(~F.col("passed")).select(PERIOD).distinct().collect())
     if blocking:
@@ -135,7 +136,7 @@ def check_publication(rows: DataFrame, months: list[str], outputs_at: CloseOutpu
     if expected is not None:
         expected = expected.where(keep)
     result = checks.check_published(local, remote, expected, outputs.REVENUE_TABLE, outputs.PREMIUM_TABLE)
-    return stage_table(result.coalesce(1), "published_checks")
+    return stage_table(result.repartition(1), "published_checks")
 
 
 def _writer(df: DataFrame, path: str):
