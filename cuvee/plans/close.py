@@ -21,7 +21,7 @@ from cuvee.operators.checks import GateFailure, enforce
 from cuvee.plans import outputs
 from cuvee.plans.monthly import MonthlyClose
 from cuvee.schemas import PERIOD
-from cuvee.session import run_together, stage_table
+from cuvee.session import StageArea, run_together, stage_table
 from cuvee.sources.exports import Exports, complete_periods
 from cuvee.sources.tables import CatalogTarget, JdbcTarget, publish_tables, read_published
 
@@ -68,24 +68,26 @@ def close_months(exports: Exports, outputs_at: CloseOutputs, blocking: bool = Fa
     ``replace_months_only``, which replaces only the months closed here.
     """
     plan = MonthlyClose(exports)
+    area = StageArea(exports.files.sparkSession)
     staged = plan.with_stages(
-        clean_erp=stage_table(plan.clean_erp, "clean_erp"),
-        clean_link=stage_table(plan.clean_link, "clean_link"),
-        clean_web=stage_table(plan.clean_web, "clean_web"),
+        clean_erp=area.stage(plan.clean_erp, "clean_erp"),
+        clean_link=area.stage(plan.clean_link, "clean_link"),
+        clean_web=area.stage(plan.clean_web, "clean_web"),
     )
     staged = staged.with_stages(
         clean_erp=staged.clean_erp, clean_link=staged.clean_link, clean_web=staged.clean_web,
-        joined=stage_table(staged.joined, "joined"))
+        joined=area.stage(staged.joined, "joined"))
     staged = staged.with_stages(
         clean_erp=staged.clean_erp, clean_link=staged.clean_link, clean_web=staged.clean_web,
-        joined=staged.joined, segmented=stage_table(staged.segmented, "segmented"))
+        joined=staged.joined, segmented=area.stage(staged.segmented, "segmented"))
 
     # The gate table has one row per month and check: bounded, so one file.
     # repartition (not coalesce) keeps the checks' own stages parallel.
     gates = stage_table(staged.blocking_checks().repartition(1), "gates")
     gates.write.mode("overwrite").partitionBy(PERIOD).parquet(outputs_at.path("gates"))
     failed = sorted(r[PERIOD] for r in gates.where(~F.col("passed")).select(PERIOD).distinct().collect())
-    if blocking:
+    if blocking and failed:
+        area.release("clean_erp", "clean_link", "clean_web", "joined", "segmented")
         enforce(gates, blocking=True)
     complete = {r[PERIOD] for r in staged.complete_periods.collect()}
     published = sorted(complete - set(failed))
@@ -117,6 +119,9 @@ def close_months(exports: Exports, outputs_at: CloseOutputs, blocking: bool = Fa
     if publishing:
         published_checks = check_publication(rows, published, outputs_at, exports.expected)
         published_checks.write.mode("overwrite").partitionBy(PERIOD).parquet(outputs_at.path("published_checks"))
+    # The returned rows and gate table read the segmented and gate stages;
+    # the clean and joined stages are no longer read by anything.
+    area.release("clean_erp", "clean_link", "clean_web", "joined")
     return CloseResult(rows=rows, gates=gates, published_months=published, failed_months=failed,
                        published_checks=published_checks)
 

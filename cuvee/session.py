@@ -128,3 +128,32 @@ def run_together(actions: Sequence[Callable[[], object]]) -> list:
     if errors:
         raise errors[0]
     return [f.result() for f in futures]
+
+
+class StageArea:
+    """Stages written by one run, removable by that run once no longer read.
+
+    ``stage`` works like ``stage_table`` and remembers the folder it made;
+    ``release`` deletes only those folders, for stages that no returned
+    DataFrame still reads.  Nothing else is ever deleted.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._paths: dict[str, str] = {}
+
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{ensure_checkpoint_dir(self.spark).rstrip('/')}/stages/{name}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        self._paths[name] = path
+        return self.spark.read.parquet(path)
+
+    def release(self, *names: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for name in names:
+            path = self._paths.pop(name, None)
+            if path is None:
+                continue
+            hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+            hadoop_path.getFileSystem(conf).delete(hadoop_path, True)
