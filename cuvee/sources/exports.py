@@ -20,6 +20,8 @@ from cuvee.schemas import EXPORT_KINDS, PERIOD
 # 40 bytes per file once pruned to file_id and period); a larger manifest is
 # joined by shuffling on file_id instead.
 MANIFEST_BROADCAST_MAX_FILES = 2_000_000
+# Up to this many file ids are pushed to the export scans as an IN filter.
+FILE_FILTER_MAX_IDS = 10_000
 
 
 @dataclass(frozen=True)
@@ -38,15 +40,23 @@ class Exports:
         return self.files.limit(MANIFEST_BROADCAST_MAX_FILES + 1).count() <= MANIFEST_BROADCAST_MAX_FILES
 
     def restrict_to_files(self, files: DataFrame) -> Exports:
-        """The same exports, seen as if only ``files`` had landed."""
-        ids = files.select("file_id")
-        return Exports(
-            files=files,
-            erp=self.erp.join(ids, "file_id", "left_semi"),
-            link=self.link.join(ids, "file_id", "left_semi"),
-            web=self.web.join(ids, "file_id", "left_semi"),
-            expected=self.expected,
-        )
+        """The same exports, seen as if only ``files`` had landed.
+
+        When the chosen files are few (a month's drop, say) their ids become an
+        ``IN`` filter that reaches the Parquet scans, so row groups of other
+        files are skipped from their statistics; a longer list is applied as a
+        semi-join instead.
+        """
+        ids = files.select("file_id").distinct()
+        few = ids.limit(FILE_FILTER_MAX_IDS + 1).collect()
+        if len(few) <= FILE_FILTER_MAX_IDS:
+            keep = F.col("file_id").isin([r["file_id"] for r in few])
+            erp, link, web = self.erp.where(keep), self.link.where(keep), self.web.where(keep)
+        else:
+            erp = self.erp.join(ids, "file_id", "left_semi")
+            link = self.link.join(ids, "file_id", "left_semi")
+            web = self.web.join(ids, "file_id", "left_semi")
+        return Exports(files=files, erp=erp, link=link, web=web, expected=self.expected)
 
     def restrict_to_periods(self, periods: list[str]) -> Exports:
         """Only the files (and so the rows) of the given months.
