@@ -255,3 +255,15 @@ def test_close_checks_the_published_tables(spark, scratch):
     one = close_month(exports, "2024-02", CloseOutputs(f"{scratch}/pubcheck"))
     assert {r["period"] for r in one.published_checks.collect()} == {"2024-02"}
     assert spark.read.parquet(f"{scratch}/pubcheck/published_checks").select("period").distinct().count() == 2
+
+
+def test_close_removes_only_its_released_stages(spark, scratch):
+    stages = f"{_local(spark.sparkContext.getCheckpointDir())}/stages"
+    before = set(glob.glob(f"{stages}/*"))
+    result = close_months(_two_months(spark), CloseOutputs(f"{scratch}/stages"))
+    created = set(glob.glob(f"{stages}/*")) - before
+    names = {os.path.basename(p).rsplit("-", 1)[0] for p in created}
+    assert {"segmented", "gates", "published_checks"} <= names
+    assert not names & {"clean_erp", "clean_link", "clean_web", "joined"}
+    assert result.rows.count() == 12
+    assert all(p in set(glob.glob(f"{stages}/*")) for p in before)
