@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cuvee.operators import analytics
@@ -259,3 +260,17 @@ def test_close_status_agrees_with_the_close(spark, data_root, scratch):
     assert all(r["failed_checks"] > 0 for p, r in status.items() if p in result.failed_months)
     written = {r["period"]: r["published"] for r in spark.read.parquet(f"{scratch}/close/status").collect()}
     assert written == {p: r["published"] for p, r in status.items()}
+
+
+def test_backtest_beats_carrying_last_month_forward(spark, data_root):
+    revenue = MonthlyClose.from_dir(spark, os.path.join(data_root, "sf0.1")).revenue
+    scored = forecast_backtest(revenue)
+    months = [r["period"] for r in scored.select("period").collect()]
+    trend_mae = scored.agg(F.sum(F.col("mae") * F.col("products")) / F.sum("products")).collect()[0][0]
+    series = revenue.where(F.col("total_sales").isNotNull()).select(
+        "product_id", "period", F.col("total_sales").cast("double").alias("u"))
+    earlier = Window.partitionBy("product_id").orderBy("period")
+    naive = (series.withColumn("last", F.lag("u").over(earlier))
+             .where(F.col("period").isin(months) & F.col("last").isNotNull())
+             .agg(F.avg(F.abs(F.col("last") - F.col("u")))).collect()[0][0])
+    assert trend_mae < naive
