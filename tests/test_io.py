@@ -7,6 +7,7 @@ import glob
 import io
 import os
 import zipfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from cuvee.sources import workbooks
 from cuvee.sources.csv import read_csv_inferred, read_csv_typed, write_csv
 from cuvee.sources.tables import CatalogTarget, publish_tables, read_published
 from cuvee.streaming.drops import MANIFEST_SCHEMA, published_rows, run_on_arrival
-from tests.conftest import handmade_month, make_exports, manifest_rows
+from tests.conftest import handmade_month, make_exports, manifest_rows, web_row
 
 # Made-up text that exercises quoting, line breaks, spaces and accents.
 AWKWARD = ['Rosé "A", 75cl', "two\nlines", "  padded  ", "é decomposed", "", None, "00123", "a\\b"]
@@ -267,3 +268,39 @@ def test_close_removes_only_its_released_stages(spark, scratch):
     assert not names & {"clean_erp", "clean_link", "clean_web", "joined"}
     assert result.rows.count() == 12
     assert all(p in set(glob.glob(f"{stages}/*")) for p in before)
+
+
+def _inbox(spark, manifest: list[tuple], folder: str) -> None:
+    """One manifest file per arrival, modification times in arrival order."""
+    os.makedirs(folder, exist_ok=True)
+    staging = f"{folder}-staging"
+    for i, row in enumerate(manifest):
+        spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.parquet(f"{staging}/a{i:03d}")
+        part = glob.glob(f"{staging}/a{i:03d}/*.parquet")[0]
+        target = f"{folder}/arrival-{i:03d}.parquet"
+        os.link(part, target)
+        os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+def test_stream_recomputes_a_month_when_a_late_file_lands(spark, scratch):
+    erp1, link1, web1 = handmade_month("2024-01", month_index=0)
+    erp2, link2, web2 = handmade_month("2024-02", month_index=1)
+    # Made-up late files of January: one more product, its link and its web row.
+    erp_late = [(150, 1, 8, 1, 20.0, 1, "instock")]
+    link_late = [(151, 1, 8, "108")]
+    web_late = [web_row(152, 1, "108", "product", "H", 2)]
+    files = manifest_rows(["2024-01", "2024-02"]) + [
+        (150 + k, "2024-01", kind, f"drops/2024-01/{kind}-late.xlsx", datetime(2024, 3, 20, 8, k), 10)
+        for k, kind in enumerate(("erp", "link", "web"))]
+    exports = make_exports(spark, files, erp1 + erp2 + erp_late, link1 + link2 + link_late,
+                           web1 + web2 + web_late)
+    inbox = f"{_local(scratch)}/late-inbox"
+    _inbox(spark, sorted(files, key=lambda r: r[4]), inbox)
+    out = f"{scratch}/late-out"
+    run_on_arrival(spark, inbox, exports, out, f"{scratch}/late-ckpt", files_per_trigger=1)
+    streamed = published_rows(spark, out)
+    january = {r["product_id"] for r in streamed.where(F.col("period") == "2024-01").collect()}
+    assert january == {1, 2, 3, 4, 5, 6, 8}
+    batch = close_months(exports, CloseOutputs(f"{scratch}/late-batch")).rows
+    key = ["period", "product_id", "segment"]
+    assert sorted(streamed.select(*key).collect()) == sorted(batch.select(*key).collect())
