@@ -1,4 +1,4 @@
-"""Clusters of products and web ids tied together by the link sheets."""
+"""Connected components, and the clusters of products and web ids tied by link sheets."""
 
 from __future__ import annotations
 
@@ -7,49 +7,54 @@ from pyspark.sql import functions as F
 
 from cuvee.session import materialize
 
-# Safety stop for label propagation; a component needs about half its
-# diameter in rounds, and every round is checkpointed.
-MAX_ROUNDS = 200
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``edges`` (a, b); a component is named by its least node.
 
-def link_components(links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    Alternates two steps until nothing changes.  The first hangs each node's
+    larger neighbours on the least node it can see, the second does so with its
+    smaller neighbours.  Every step keeps at most one row per edge, whatever the
+    number of neighbours, and the rounds grow with the logarithm of the number
+    of nodes, not with the length of a chain.  Each round is checkpointed.
+    Rows with a null end, and edges from a node to itself, tie nothing.
+    """
+    upward = materialize(
+        edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    before = None
+    while True:
+        # Equal counts and sums of hashes mean that no edge has moved.
+        state = upward.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return upward.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+                upward.select("b", "b").distinct())
+        before = state
+        both = upward.union(upward.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = (large.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+                 .union(least.select("a", "m")).distinct())
+        upward = materialize(small)
+
+
+def link_components(links: DataFrame) -> DataFrame:
     """Connected components of the product / web id graph, labelled by min product_id.
 
     Nodes are product ids and web ids (exact text); every link row with a web
-    id is an edge.  Labels start as each product's own id and spread by
-    minimum over two hops per round (product -> web id -> product), as two
-    grouped aggregates: no pairs within a group are ever built, so a web id
-    shared by a huge number of products costs one aggregate row, not a
-    quadratic fan-out.  Each round also lets a product adopt its label's
-    label (pointer jumping), so a long chain converges in far fewer rounds
-    than its length.  Each round is checkpointed to cut the lineage, and
-    rounds stop when no label changes.
+    id is an edge.  Products that share a web id are tied to the least of them,
+    so a web id shared by a huge number of products adds one edge per product,
+    not a quadratic fan-out.
     """
-    edges = materialize(
+    pairs = materialize(
         links.where(F.col("product_id").isNotNull() & F.col("id_web").isNotNull())
         .select("product_id", "id_web").distinct())
-    labels = materialize(edges.select("product_id").distinct().withColumn("label", F.col("product_id")))
-    for _ in range(max_rounds):
-        web_label = (edges.join(labels, "product_id")
-                     .groupBy("id_web").agg(F.min("label").alias("web_label")))
-        spread = (edges.join(web_label, "id_web")
-                  .groupBy("product_id").agg(F.min("web_label").alias("label")))
-        # Pointer jumping: a product also takes the label of its label, which
-        # is in the same component, so long chains shrink by half per round.
-        jumped = (spread.join(spread.select(F.col("product_id").alias("label"),
-                                            F.col("label").alias("_label_of_label")), "label", "left")
-                  .select("product_id", F.least("label", F.coalesce("_label_of_label", "label")).alias("label")))
-        new_labels = materialize(jumped)
-        changed = (new_labels.join(labels.withColumnRenamed("label", "_old"), "product_id")
-                   .where(F.col("label") != F.col("_old")).count())
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"link components did not converge in {max_rounds} rounds")
-
+    first = pairs.groupBy("id_web").agg(F.min("product_id").alias("b"))
+    ties = pairs.join(first, "id_web").select(F.col("product_id").alias("a"), "b")
+    labels = (pairs.select("product_id").distinct()
+              .join(connected_components(ties).withColumnRenamed("node", "product_id"), "product_id", "left")
+              .select("product_id", F.coalesce("component", "product_id").alias("label")))
     products = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("cluster_products"))
-    web_ids = (edges.join(labels, "product_id").select("label", "id_web").distinct()
+    web_ids = (pairs.join(labels, "product_id").select("label", "id_web").distinct()
                .groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("cluster_web_ids")))
     return (labels.join(products, "label").join(web_ids, "label")
             .select("product_id", F.col("label").alias("cluster_id"), "cluster_products", "cluster_web_ids"))
