@@ -7,14 +7,21 @@ DataFrame.  The operators they call live beside this module.
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuvee.llm.decontamination import find_leaks, leaked_words
+from cuvee.llm.language_model import score_texts
+from cuvee.llm.licenses import find_licenses
+from cuvee.llm.main_text import extract_main_text
 from cuvee.llm.near_duplicates import near_duplicate_classes
 from cuvee.llm.packing import pack_documents
+from cuvee.llm.personal_data import KINDS, find_personal_data
+from cuvee.llm.token_matrices import write_token_matrix
 from cuvee.llm.toxicity import fit_toxicity, score_toxicity
+from cuvee.session import ensure_checkpoint_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,3 +65,45 @@ def score_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of every document whose 3-word shingles are 90 % alike, by links."""
     return near_duplicate_classes(_table(spark, data_dir, "documents"), width=3, percent=90)
+
+
+def find_private_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and positions of personal data in every document."""
+    found = find_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("personal", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("personal", lambda s: s["kind"] != "term")
+    return found.select("doc_id", *[count(kind) for kind, _, _ in KINDS],
+                        F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"),
+                        joined(F.col("personal")).alias("spans"))
+
+
+def score_document_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probability of every document, learnt from six sevenths of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return score_texts(docs.withColumn("held_out", held_out), ~held_out)
+
+
+def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = extract_main_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"), result="text")
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def find_license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses whose notice stands in each document."""
+    found = find_licenses(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "licenses", F.size("licenses").cast("long").alias("n_licenses"))
+
+
+def write_token_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as a matrix of token ids; returns what each row holds."""
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/token-matrix-{uuid.uuid4().hex}"
+    rows = write_token_matrix(_table(spark, data_dir, "documents"), tokenizer_file(), path)
+    return rows.select("row_id", "n_tokens", "docs", "starts", "segment_ends", F.crc32("ids").alias("ids_crc32"))

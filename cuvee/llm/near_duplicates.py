@@ -221,3 +221,13 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str
              .select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"),
                      F.when(F.col("size") > 0, F.col("first")).otherwise(F.col("id")).alias("component_id")))
     return named
+
+
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+    """Keep the document with the smallest id of each class, with all its columns.
+
+    Documents with a null id, or alone in their class, stay.
+    """
+    classes = near_duplicate_classes(docs, id_column=id_column, **options)
+    dropped = classes.where(F.col(id_column) != F.col("component_id")).select(id_column)
+    return docs.join(dropped, id_column, "left_anti").select(*docs.columns)

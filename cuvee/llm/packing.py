@@ -99,7 +99,9 @@ def curve_positions(vectors: np.ndarray, dimensions: int = DIMENSIONS) -> np.nda
     return hilbert_keys(np.minimum(spread * (1 << BITS), (1 << BITS) - 1))
 
 
-def _encode(docs: DataFrame, id_column: str, text: str, tokenizer_file: str, end_id: int) -> DataFrame:
+def token_ids(docs: DataFrame, id_column: str, text: str, tokenizer_file: str, end_id: int,
+              on_curve: bool = True) -> DataFrame:
+    """(id, key, ids, width): each document's token ids and end, ``width`` bytes an id, and curve position."""
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
@@ -111,9 +113,12 @@ def _encode(docs: DataFrame, id_column: str, text: str, tokenizer_file: str, end
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at:at + 256]
                 ids = [np.append(encoder.encode(t or ""), np.uint32(end_id)) for t in part["text"]]
-                vectors = np.stack([np.bincount(i * 2_654_435_761 % (1 << 32) >> 24, minlength=BUCKETS)
-                                    for i in (x.astype(np.int64) for x in ids)])
-                yield pd.DataFrame({"id": part["id"], "key": curve_positions(vectors),
+                keys = 0
+                if on_curve:
+                    keys = curve_positions(np.stack([
+                        np.bincount(i.astype(np.int64) * 2_654_435_761 % (1 << 32) >> 24, minlength=BUCKETS)
+                        for i in ids]))
+                yield pd.DataFrame({"id": part["id"], "key": keys,
                                     "ids": [i.astype("<u2" if small else "<u4").tobytes() for i in ids],
                                     "width": 2 if small else 4})
 
@@ -177,7 +182,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_i
     The tokenizer must end tokens at spaces.  Token ids are staged, since the
     range sort reads its input twice.
     """
-    encoded = stage_table(_encode(docs, id_column, text, tokenizer_file, end_id), "tokens")
+    encoded = stage_table(token_ids(docs, id_column, text, tokenizer_file, end_id), "tokens")
     ordered = encoded.repartitionByRange("key", "id").sortWithinPartitions("key", "id")
     kind = ordered.schema["id"].dataType.simpleString()
     return (ordered.select("id", "ids", "width").mapInPandas(_fill(sequence_length), f"id {kind}, {PIECES}")

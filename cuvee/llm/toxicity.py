@@ -236,3 +236,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", re
         return pd.DataFrame(rows, columns=["score", "passages"])
 
     return docs.withColumn(result, score(F.col(text)))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, text: str = "text", least: float = 0.7, **options) -> DataFrame:
+    """Keep the documents whose score stays below ``least``, with all their columns."""
+    mark = "_toxicity"
+    scored = score_toxicity(docs, fit_toxicity(docs, labels, text=text, **options), text=text, result=mark)
+    return scored.where(F.col(f"{mark}.score") < least).drop(mark)
