@@ -43,8 +43,8 @@ TEMPLATES: dict[str, str] = {
 
 
 def word_pairs(text: Column) -> Column:
-    """Hash of every two neighbouring words, letters and digits only, in lower case."""
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    """Hash of every two neighbouring words (runs of letters a-z and digits), in lower case."""
+    words = F.split(F.trim(F.lower(F.coalesce(text, F.lit("")))), "[^a-z0-9]+")
     return bind(words, lambda w: F.transform(
         F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), lambda word, i: F.xxhash64(word, F.get(w, i + 1))))
 
