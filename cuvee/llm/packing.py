@@ -9,7 +9,10 @@ with the documents in that order, cutting them where a sequence is full.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -27,9 +30,11 @@ BITS = 16
 BUCKETS = 256
 
 # Words whose token ids a task remembers, and the longest word worth it.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 CACHED_LENGTH = 64
 
+LETTERS_THEN_MARKS = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+
 PIECES = ("start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
@@ -45,21 +50,31 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {"": b""}
 
-    def encode(self, text: str) -> np.ndarray:
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self.known]
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {"": b""}
-            new = list(set(words) - {""})
+    def _encode(self, words: set[str]) -> dict[str, bytes]:
+        codes = self.tokenizer.encode_batch_fast(list(words), add_special_tokens=False)
+        return {w: np.array(c.ids, "<u4").tobytes() for w, c in zip(words, codes)}
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        lines = [text.replace("\n", " ").split(" ") for text in texts]
         known = self.known
-        if new:
-            codes = self.tokenizer.encode_batch(new, add_special_tokens=False)
-            known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, codes))
-        ids = np.frombuffer(b"".join([known[w] for w in words]), "<u4")
-        for w in new:
-            if len(w) > CACHED_LENGTH:
-                del known[w]
-        return ids
+        new = set().union(*lines) - known.keys()
+        # Letters and the punctuation after them are encoded apart by the tokenizer as well.
+        parts = {w: found.groups() if (found := LETTERS_THEN_MARKS.fullmatch(w.lower())) else (w,) for w in new}
+        fresh = self._encode({p for ps in parts.values() for p in ps} - known.keys())
+        fresh |= {w: b"".join([known[p] if p in known else fresh[p] for p in ps]) for w, ps in parts.items()}
+        found = [np.frombuffer(b"".join([known[w] if w in known else fresh[w] for w in line]), "<u4")
+                 for line in lines]
+        # Frequent words are met early, so a full memory is kept as it is.
+        room = max(0, CACHED_WORDS - len(known))
+        known.update(islice(((w, ids) for w, ids in fresh.items() if len(w) <= CACHED_LENGTH), room))
+        return found
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> WordEncoder:
+    """One encoder for all tasks that a worker process runs."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordEncoder(definition)
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -106,13 +121,12 @@ def token_ids(docs: DataFrame, id_column: str, text: str, tokenizer_file: str, e
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordEncoder(definition.value)
+        encoder = shared_encoder(definition.value)
         small = encoder.tokenizer.get_vocab_size() <= 1 << 16
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at:at + 256]
-                ids = [np.append(encoder.encode(t or ""), np.uint32(end_id)) for t in part["text"]]
+                ids = [np.append(i, np.uint32(end_id)) for i in encoder.encode([t or "" for t in part["text"]])]
                 keys = 0
                 if on_curve:
                     keys = curve_positions(np.stack([
