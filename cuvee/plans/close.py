@@ -11,6 +11,7 @@ other months alone.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,7 @@ from cuvee.plans.monthly import MonthlyClose
 from cuvee.schemas import PERIOD
 from cuvee.session import StageArea, run_together, stage_table
 from cuvee.sources.exports import Exports, complete_periods
+from cuvee.sources.months import write_months
 from cuvee.sources.tables import CatalogTarget, JdbcTarget, publish_tables, read_published
 
 
@@ -38,7 +40,9 @@ class CloseOutputs:
 
     @property
     def published(self) -> CatalogTarget | JdbcTarget:
-        return self.target or CatalogTarget("cuvee_published", self.path("published"))
+        # Each folder has a database of its own, so no run writes into another's tables.
+        name = hashlib.sha1(self.root.rstrip("/").encode()).hexdigest()[:10]
+        return self.target or CatalogTarget(f"cuvee_published_{name}", self.path("published"))
 
 
 @dataclass
@@ -84,7 +88,7 @@ def close_months(exports: Exports, outputs_at: CloseOutputs, blocking: bool = Fa
     # The gate table has one row per month and check: bounded, so one file.
     # repartition (not coalesce) keeps the checks' own stages parallel.
     gates = stage_table(staged.blocking_checks().repartition(1), "gates")
-    gates.write.mode("overwrite").partitionBy(PERIOD).parquet(outputs_at.path("gates"))
+    write_months(gates, outputs_at.path("gates"))
     failed = sorted(r[PERIOD] for r in gates.where(~F.col("passed")).select(PERIOD).distinct().collect())
     if blocking and failed:
         area.release("clean_erp", "clean_link", "clean_web", "joined", "segmented")
@@ -94,31 +98,33 @@ def close_months(exports: Exports, outputs_at: CloseOutputs, blocking: bool = Fa
     # One row per month closed here, replaced on rerun: readers of the
     # month-partitioned outputs use it to know which months currently stand.
     status = [(m, m in published) for m in sorted(complete | set(failed))]
-    (staged.spark.createDataFrame(status, "period string, published boolean").coalesce(1)
-     .write.mode("overwrite").partitionBy(PERIOD).parquet(outputs_at.path("status")))
+    write_months(staged.spark.createDataFrame(status, "period string, published boolean").coalesce(1),
+                 outputs_at.path("status"))
+    # Outputs that a month closed here no longer has are emptied.
+    closed = [m for m, _ in status]
 
     keep = F.col(PERIOD).isin(published)
     rows = staged.segmented.where(keep)
     writes = []
-    if published:
+    if closed:
         for name, df in (("clean/erp", staged.clean_erp), ("clean/link", staged.clean_link),
                          ("clean/web", staged.clean_web)):
-            writes.append(_writer(df.where(keep), outputs_at.path(name)))
-        writes.append(_writer(rows.drop("z_score", "segment"), outputs_at.path("ca_par_produit")))
+            writes.append(_writer(df.where(keep), outputs_at.path(name), closed))
+        writes.append(_writer(rows.drop("z_score", "segment"), outputs_at.path("ca_par_produit"), closed))
         writes.append(lambda: outputs.write_segment_extracts(
-            outputs.number_extract_lines(rows), outputs_at.path("extracts")))
+            outputs.number_extract_lines(rows), outputs_at.path("extracts"), closed))
         writes.append(lambda: outputs.write_report_workbooks(
             rows.drop("z_score", "segment"), outputs_at.path("reports")).collect())
-    publishing = bool(published) or not replace_months_only
+    publishing = bool(closed) or not replace_months_only
     if publishing:
         # A whole-table replacement with no passing month leaves empty tables.
         writes.append(lambda: publish_tables(outputs.published_frames(rows), outputs_at.published,
-                                             replace_months_only=replace_months_only))
+                                             months=closed if replace_months_only else None))
     run_together(writes)
     published_checks = None
     if publishing:
         published_checks = check_publication(rows, published, outputs_at, exports.expected)
-        published_checks.write.mode("overwrite").partitionBy(PERIOD).parquet(outputs_at.path("published_checks"))
+        write_months(published_checks, outputs_at.path("published_checks"))
     # The returned rows and gate table read the segmented and gate stages;
     # the clean and joined stages are no longer read by anything.
     area.release("clean_erp", "clean_link", "clean_web", "joined")
@@ -144,9 +150,9 @@ def check_publication(rows: DataFrame, months: list[str], outputs_at: CloseOutpu
     return stage_table(result.repartition(1), "published_checks")
 
 
-def _writer(df: DataFrame, path: str):
+def _writer(df: DataFrame, path: str, months: list[str]):
     def write() -> None:
-        df.write.mode("overwrite").partitionBy(PERIOD).parquet(path)
+        write_months(df, path, months)
 
     return write
 

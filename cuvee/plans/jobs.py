@@ -28,11 +28,12 @@ from cuvee.operators import (
 from cuvee.operators.checks import GateFailure
 from cuvee.operators.cleaning import blank_row
 from cuvee.plans import landing, outputs, round_trip
-from cuvee.plans.close import CloseOutputs, close_month, close_months, latest_complete_month
+from cuvee.plans.close import CloseOutputs, check_publication, close_month, close_months, latest_complete_month
 from cuvee.plans.monthly import MonthlyClose
 from cuvee.schemas import PERIOD, PUBLISHED_SCHEMA, SOURCE_ORDER
 from cuvee.session import materialize, run_together, stage_table, work_dir
 from cuvee.sources.exports import read_exports
+from cuvee.sources.months import path_exists, write_months
 from cuvee.sources.tables import CatalogTarget, read_published
 
 PUBLISHED_COLUMNS = [f.name for f in PUBLISHED_SCHEMA.fields]
@@ -104,7 +105,7 @@ def rejected_rows_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def write(kind: str):
         full = quarantine.quarantined_rows(raw[kind], rejected[kind].drop(PERIOD))
-        return lambda: full.write.mode("overwrite").partitionBy(PERIOD).parquet(f"{dest}/{kind}")
+        return lambda: write_months(full, f"{dest}/{kind}")
 
     run_together([write(kind) for kind in rejected])
     return rejected["erp"].unionByName(rejected["link"]).unionByName(rejected["web"])
@@ -396,9 +397,19 @@ def _published_rows(spark: SparkSession, outs: CloseOutputs, names: list[str]) -
 
 
 def verify_published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the published tables with the results they came from (never raises)."""
+    """Compare the published tables with the results they came from (never raises).
+
+    Tables that are already loaded are compared as they stand; only where
+    nothing has been published yet are they loaded first.
+    """
     outs = _outputs(spark, data_dir, "publish_result_tables")
-    return close_months(read_exports(spark, data_dir), outs).published_checks
+    exports = read_exports(spark, data_dir)
+    if not path_exists(spark, outs.path("published")):
+        return close_months(exports, outs).published_checks
+    months = [r[PERIOD] for r in spark.read.schema("published boolean, period string")
+              .parquet(outs.path("status")).where("published").collect()]
+    rows = stage_table(_plan(spark, data_dir).segmented.where(F.col(PERIOD).isin(months)), "segmented")
+    return check_publication(rows, months, outs, exports.expected)
 
 
 def write_segment_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

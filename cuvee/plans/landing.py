@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from cuvee.schemas import PERIOD, SOURCE_ORDER
 from cuvee.session import run_together
 from cuvee.sources.exports import Exports, complete_periods, with_period
+from cuvee.sources.months import write_months
 
 
 def _writer(df: DataFrame, path: str):
     def write() -> None:
-        df.write.mode("overwrite").partitionBy(PERIOD).parquet(path)
+        write_months(df, path)
 
     return write
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from cuvee.operators.segmentation import ORDINARY, PREMIUM
 from cuvee.schemas import PERIOD, REVENUE_COLUMNS, SEGMENT_COLUMNS
 from cuvee.sources import workbooks
 from cuvee.sources.csv import read_csv_typed, write_csv
+from cuvee.sources.months import path_exists
 from cuvee.sources.tables import conform
 
 EXTRACT_COLUMNS = SEGMENT_COLUMNS
@@ -44,7 +45,7 @@ def number_extract_lines(segmented: DataFrame) -> DataFrame:
     return positions(rows, [PERIOD, "segment"], [F.desc("price"), F.asc("product_id")], name="line")
 
 
-def write_segment_extracts(lines: DataFrame, dest: str) -> None:
+def write_segment_extracts(lines: DataFrame, dest: str, months: Collection[str] = ()) -> None:
     """One premium and one ordinary CSV extract per month, header, no index.
 
     Rows are range-partitioned on (month, segment, line) and sorted, so each
@@ -56,16 +57,18 @@ def write_segment_extracts(lines: DataFrame, dest: str) -> None:
                .sortWithinPartitions(PERIOD, "segment", "line"))
     write_csv(ordered.select(PERIOD, "segment", *EXTRACT_COLUMNS), dest, partition_by=[PERIOD, "segment"])
     # A month without premium (or ordinary) products still gets that extract,
-    # with its header only.  Segment sizes per month are a bounded table.
-    sizes = lines.groupBy(PERIOD).agg(
-        F.count_if(F.col("segment") == PREMIUM).alias(PREMIUM),
-        F.count_if(F.col("segment") == ORDINARY).alias(ORDINARY)).collect()
-    header = (",".join(EXTRACT_COLUMNS) + "\n").encode("utf-8")
-    for row in sizes:
+    # with its header only, in place of the lines it may have had.  Segment
+    # sizes per month are a bounded table.  ``months`` may name further months,
+    # whose extracts are emptied where they exist.
+    sizes = {(r[PERIOD], r["segment"]) for r in lines.select(PERIOD, "segment").distinct().collect()}
+    spark = lines.sparkSession
+    empty = lines.select(*EXTRACT_COLUMNS).limit(0).coalesce(1)
+    present = {month for month, _ in sizes}
+    old = {m for m in months if m not in present and path_exists(spark, f"{dest.rstrip('/')}/{PERIOD}={m}")}
+    for month in sorted(present | old):
         for seg in (PREMIUM, ORDINARY):
-            if row[seg] == 0:
-                workbooks.write_bytes(
-                    f"{dest.rstrip('/')}/{PERIOD}={row[PERIOD]}/segment={seg}/part-00000-header-only.csv", header)
+            if (month, seg) not in sizes:
+                write_csv(empty, f"{dest.rstrip('/')}/{PERIOD}={month}/segment={seg}")
 
 
 def read_segment_extracts(spark: SparkSession, dest: str) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cuvee.sources.months import REPLACE_PARTITIONS
+
 # Options shared by the writer and the readers.
 CSV_OPTIONS = {
     "header": "true",
@@ -50,12 +52,11 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode:
               sep: str = ",") -> None:
     """Write ``df`` as CSV with a header (a folder of part files).
 
-    With ``partition_by`` and the session's dynamic partition overwrite, only
-    the partitions present in ``df`` are replaced.
+    With ``partition_by`` only the partitions present in ``df`` are replaced.
     """
     writer = df.write.mode(mode).options(**WRITE_OPTIONS).option("sep", sep)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.options(**REPLACE_PARTITIONS).partitionBy(*partition_by)
     writer.csv(path)
 
 

@@ -8,6 +8,7 @@ Spark's JDBC writer, one transaction per partition; it replaces whole tables.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuvee.schemas import PERIOD, PUBLISHED_SCHEMA
+from cuvee.sources.months import path_exists
 
 
 class PublishError(RuntimeError):
@@ -59,37 +61,36 @@ def _redact(error: Exception, target: JdbcTarget) -> PublishError:
     return PublishError(f"publishing failed: {text}")
 
 
-def _ensure_catalog_table(spark: SparkSession, target: CatalogTarget, name: str, df: DataFrame) -> bool:
-    """Register an existing table folder in the catalog; False when none exists yet."""
+def _ensure_catalog_table(spark: SparkSession, target: CatalogTarget, name: str, df: DataFrame) -> None:
+    """Create the table, over the files its folder may already hold.
+
+    The overwrite mode is stored with the table, so every insert replaces only
+    the months it brings, whatever the session's setting.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {target.database}")
-    if spark.catalog.tableExists(target.table_name(name)):
-        return True
-    try:
-        spark.read.parquet(target.table_path(name)).limit(0).collect()
-    except Exception:
-        return False
-    location = target.table_path(name).replace("'", "\\'")
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    spark.sql(f"CREATE TABLE {target.table_name(name)} ({columns}) USING parquet "
-              f"PARTITIONED BY ({PERIOD}) LOCATION '{location}'")
-    spark.catalog.recoverPartitions(target.table_name(name))
-    return True
+    if not spark.catalog.tableExists(target.table_name(name)):
+        location = target.table_path(name).replace("'", "\\'")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        spark.sql(f"CREATE TABLE {target.table_name(name)} ({columns}) USING parquet "
+                  f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({PERIOD}) LOCATION '{location}'")
+        if path_exists(spark, target.table_path(name)):
+            spark.catalog.recoverPartitions(target.table_name(name))
 
 
 def publish_tables(tables: dict[str, DataFrame], target: CatalogTarget | JdbcTarget,
-                   replace_months_only: bool = False) -> None:
+                   months: Collection[str] | None = None) -> None:
     """Load every named table, replacing earlier contents.
 
-    All inputs are checked before anything is written.  With
-    ``replace_months_only`` a catalog table keeps the months absent from the
-    input (dynamic partition overwrite); otherwise each table is replaced
-    whole.  Loading twice leaves one copy either way.
+    All inputs are checked before anything is written.  With ``months`` only
+    those months are replaced, in every table, also where they have no rows
+    now; otherwise each table is replaced whole.  Loading twice leaves one copy
+    either way.
     """
     missing = [name for name, df in tables.items() if df is None]
     if missing:
         raise PublishError(f"missing input tables: {', '.join(missing)}")
     if isinstance(target, JdbcTarget):
-        if replace_months_only:
+        if months is not None:
             raise PublishError("a JDBC target replaces whole tables; month-wise replacement is not supported")
         for name, df in tables.items():
             try:
@@ -98,17 +99,16 @@ def publish_tables(tables: dict[str, DataFrame], target: CatalogTarget | JdbcTar
                 raise _redact(error, target) from None
         return
     for name, df in tables.items():
-        spark = df.sparkSession
-        exists = _ensure_catalog_table(spark, target, name, df)
-        if replace_months_only and exists:
-            df.select(*spark.table(target.table_name(name)).columns).write.insertInto(
-                target.table_name(name), overwrite=True)
-            spark.catalog.refreshTable(target.table_name(name))
-        else:
-            (df.write.mode("overwrite").partitionBy(PERIOD)
-             .option("path", target.table_path(name)).format("parquet")
-             .option("partitionOverwriteMode", "static")
-             .saveAsTable(target.table_name(name)))
+        spark, table = df.sparkSession, target.table_name(name)
+        _ensure_catalog_table(spark, target, name, df)
+        df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+        stored = {r[0].removeprefix(f"{PERIOD}=") for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        filled = {r[PERIOD] for r in df.select(PERIOD).distinct().collect()}
+        for month in sorted((stored if months is None else stored & set(months)) - filled):
+            nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in df.schema.fields
+                                if f.name != PERIOD)
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({PERIOD} = '{month}') SELECT {nothing} WHERE false")
+        spark.catalog.refreshTable(table)
 
 
 def read_published(spark: SparkSession, target: CatalogTarget | JdbcTarget, name: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from cuvee.plans.close import CloseOutputs, close_months
 from cuvee.schemas import EXPORT_KINDS, PERIOD
 from cuvee.sources.exports import Exports, complete_periods
+from cuvee.sources.months import write_months
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()),
@@ -62,14 +63,14 @@ def _handle_batch(exports: Exports, dest: str):
         month_exports = Exports(
             files=month_files,
             erp=exports.erp, link=exports.link, web=exports.web,
-            expected=exports.expected,
+            expected=None if exports.expected is None else exports.expected.where(F.col(PERIOD).isin(ready)),
         ).restrict_to_files(month_files)
         result = close_months(month_exports, CloseOutputs(paths["outputs"]), replace_months_only=True)
-        result.rows.write.mode("overwrite").partitionBy(PERIOD).parquet(paths["segmented"])
+        write_months(result.rows, paths["segmented"], ready)
         status = spark.createDataFrame(
             [(m, m in result.published_months, int(batch_id)) for m in ready],
             "period string, published boolean, batch_id long")
-        status.write.mode("overwrite").partitionBy(PERIOD).parquet(paths["status"])
+        write_months(status, paths["status"])
 
     return handle
 
