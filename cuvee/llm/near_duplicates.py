@@ -103,7 +103,10 @@ def _with_partners(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _join_keys(sets: DataFrame, percent: int) -> DataFrame:
-    """(key, with, node, size, own): single rare tokens and pairs of frequent ones from each prefix."""
+    """(key, with, node, size, own, before): single rare tokens and pairs of frequent ones from each prefix.
+
+    ``before`` is how many tokens a similar set must lack to share no earlier key.
+    """
     listed = sets.select("node", F.explode("tokens").alias("token"))
     counts = listed.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = (listed.join(counts, "token").groupBy("node")
@@ -115,18 +118,18 @@ def _join_keys(sets: DataFrame, percent: int) -> DataFrame:
             rows = []
             for node, size, own, rare, often in batch[["node", "size", "own", "rare", "often"]].itertuples(index=False):
                 needed = spare(size, percent) - own + 1
-                rows += [(token, 0, node, size, own) for token in np.sort(rare)[:needed].tolist()]
+                rows += [(token, 0, node, size, own, own + i) for i, token in enumerate(np.sort(rare)[:needed].tolist())]
                 if len(rare) < needed:
                     pairs = frequent_pairs(np.sort(often).tolist(), size, needed - len(rare), percent)
-                    rows += [(*pair, node, size, own) for pair in pairs]
-            yield pd.DataFrame(rows, columns=["key", "with", "node", "size", "own"])
+                    rows += [(one, two, node, size, own, own + len(rare) + covered) for one, two, covered in pairs]
+            yield pd.DataFrame(rows, columns=["key", "with", "node", "size", "own", "before"])
 
     return (shared.join(sets.select("node", "size", "own"), "node")
-            .mapInPandas(keys, "key long, with long, node long, size long, own long"))
+            .mapInPandas(keys, "key long, with long, node long, size long, own long, before long"))
 
 
-def frequent_pairs(tokens: list[int], size: int, missing: int, percent: int) -> Iterator[tuple[int, int]]:
-    """Pairs of frequent tokens that a similar set must share one of.
+def frequent_pairs(tokens: list[int], size: int, missing: int, percent: int) -> Iterator[tuple[int, int, int]]:
+    """Pairs of frequent tokens that a similar set must share one of, and how much came before.
 
     Tokens are dealt into classes by their hash; the more tokens a set may
     lack, the more classes.  A class with c prefix tokens costs a similar set
@@ -142,9 +145,9 @@ def frequent_pairs(tokens: list[int], size: int, missing: int, percent: int) ->
         covered = 0
         for token in tokens:
             members = classes.setdefault((token >> 7) % count, [])
-            covered += bool(members)
             for other in members:
-                yield other, token ^ (level + 1)
+                yield other, token ^ (level + 1), covered
+            covered += bool(members)
             members.append(token)
             if covered >= missing:
                 break
@@ -154,9 +157,9 @@ def _level(size: int, percent: int) -> int:
     return (max(1, spare(size, percent) // CLASS_TOKENS)).bit_length() - 1
 
 
-def _can_link(a: str, b: str, percent: int) -> str:
-    """Whether two sets can be similar, by their sizes and the tokens that only one of them has."""
-    return (f"(100 + {percent}) * least({a}.size - {a}.own, {b}.size - {b}.own)"
+def _can_link(a: str, b: str, percent: int, lacking: str = "own") -> str:
+    """Whether two sets can be similar, by their sizes and the tokens that the other lacks at least."""
+    return (f"(100 + {percent}) * least({a}.size - {a}.{lacking}, {b}.size - {b}.{lacking})"
             f" >= {percent} * ({a}.size + {b}.size)")
 
 
@@ -202,13 +205,14 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str
     links = stage_table(_verify(pairs, sets, percent), "links")
     classes = connected_components(links)
 
-    # Then compare those members with each other that are still apart.
+    # Then compare those members with each other that are still apart.  Two sets of known sizes
+    # must share a key from the beginnings of their prefixes that those sizes allow.
     apart = (keys.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node")))
     split = (apart.groupBy("key", "with").agg(F.min("component").alias("c1"), F.max("component").alias("c2"))
              .where("c1 != c2").select("key", "with"))
     apart = stage_table(apart.join(split, ["key", "with"], "left_semi"), "apart")
     rest = (apart.alias("k").join(apart.alias("l"), ["key", "with"])
-            .where("k.node > l.node and k.component != l.component").where(_can_link("k", "l", percent))
+            .where("k.node > l.node and k.component != l.component").where(_can_link("k", "l", percent, "before"))
             .select(F.col("k.node").alias("a"), F.col("l.node").alias("b")).distinct())
     more = stage_table(_verify(rest, sets, percent), "links")
     if not more.isEmpty():
