@@ -19,7 +19,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cuvee.session import stage_table
 
@@ -29,7 +28,7 @@ WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 # larger benchmark is matched block after block.
 BLOCK_WORDS = 50_000
 
-MATCH_TYPE = "struct<n_words:long,spans:array<struct<first:long,last:long>>,items:array<string>>"
+MATCH_TYPE = "struct<n_words:long,spans:array<struct<first:long,last:long,start:int,end:int>>,items:array<string>>"
 
 
 class SuffixAutomaton:
@@ -169,6 +168,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
                result: str = "leaks") -> DataFrame:
     """Add a struct column: number of words, spans of leaked words, and ids of the items.
 
+    A span has its first and last word, and its characters from ``start`` to
+    ``end``, end exclusive; words and characters are counted from 0.
+
     Every row and column of ``docs`` is kept; a column named like ``result`` is
     replaced.  Null texts have zero words.  Items with a null id are reported
     under the empty id, repeated ids once.  The items pass through the driver
@@ -194,12 +196,16 @@ def _matcher(index):
     def match(texts: pd.Series, earlier: pd.DataFrame) -> pd.DataFrame:
         rows = []
         for content, spans, items in zip(texts, earlier["spans"], earlier["items"]):
-            words = WORD.findall((content or b"").lower())
+            content = (content or b"").lower()
+            words = WORD.findall(content)
             new, ids = index.value.search(words) if index is not None else ([], set())
             if spans is not None and len(spans):
                 new = merge_spans(new + [(s["first"], s["last"]) for s in spans])
                 ids.update(items)
-            rows.append((len(words), [{"first": a, "last": b} for a, b in new], sorted(ids)))
+            places = [m.span() for m in WORD.finditer(content)] if new else []
+            rows.append((len(words), [
+                {"first": a, "last": b, "start": len(content[:places[a][0]].decode("utf-8", "replace")),
+                 "end": len(content[:places[b][1]].decode("utf-8", "replace"))} for a, b in new], sorted(ids)))
         return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
 
     return match
@@ -210,19 +216,12 @@ def leaked_words(leaks: Column) -> Column:
     return F.aggregate(leaks["spans"], F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
 
 
-@F.pandas_udf(T.StringType())
-def _without_spans(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    kept = []
-    for content, cuts in zip(texts, spans):
-        if content is not None and cuts is not None and len(cuts):
-            words = [m.span() for m in WORD.finditer(content.lower())]
-            parts, at = [], 0
-            for cut in cuts:
-                parts.append(content[at:words[cut["first"]][0]])
-                at = words[cut["last"]][1]
-            content = b"".join([*parts, content[at:]])
-        kept.append(None if content is None else content.decode("utf-8", "replace"))
-    return pd.Series(kept, dtype=object)
+def _without_spans(text: Column, spans: Column) -> Column:
+    """The text between the spans, which are in order and apart."""
+    before = F.transform(spans, lambda s, i: F.substring(
+        text, F.coalesce(F.get(spans, i - 1)["end"], F.lit(0)) + 1,
+        s["start"] - F.coalesce(F.get(spans, i - 1)["end"], F.lit(0))))
+    return F.concat(F.array_join(before, ""), F.substring(text, F.element_at(spans, -1)["end"] + 1, F.length(text)))
 
 
 def remove_leaks(docs: DataFrame, items: DataFrame, text: str = "text", max_coverage: float = 0.5,
@@ -236,6 +235,6 @@ def remove_leaks(docs: DataFrame, items: DataFrame, text: str = "text", max_cove
     found = find_leaks(docs, items, text=text, result=mark, **options)
     leaked = leaked_words(F.col(mark))
     return (found.where(leaked <= max_coverage * F.col(f"{mark}.n_words"))
-            .withColumn(text, F.when(leaked > 0, _without_spans(F.col(text).cast("binary"), F.col(f"{mark}.spans")))
+            .withColumn(text, F.when(leaked > 0, _without_spans(F.col(text), F.col(f"{mark}.spans")))
                         .otherwise(F.col(text)))
             .drop(mark))

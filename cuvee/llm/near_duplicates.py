@@ -32,7 +32,7 @@ FREQUENT = 64
 # A frequent class holds about this many tokens of a prefix.
 CLASS_TOKENS = 4
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 
 
 class Shingler:

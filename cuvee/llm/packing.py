@@ -30,7 +30,7 @@ BITS = 16
 BUCKETS = 256
 
 # Words whose token ids a task remembers, and the longest word worth it.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 CACHED_LENGTH = 64
 
 LETTERS_THEN_MARKS = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")

@@ -45,9 +45,14 @@ def words_of(text: str | None) -> list[str]:
 
 @dataclass
 class ToxicityModel:
-    """Word log-odds with Dirichlet back-off, and the calibration of segment scores."""
+    """Word log-odds with Dirichlet back-off, and the calibration of segment scores.
 
-    counts: dict[str, tuple[float, float]]
+    ``features`` gives the row of ``counts`` that holds how often a feature
+    stands in clean and in toxic text.
+    """
+
+    features: dict[str, int]
+    counts: np.ndarray
     rate: float
     scale: float = 1.0
     slope: float = 1.0
@@ -60,12 +65,13 @@ class ToxicityModel:
         if found is None:
             p = self.rate
             for feature in [word[:k] for k in range(1, min(len(word), STEM) + 1)] + [word + "$"]:
-                seen = self.counts.get(feature)
-                if seen:
+                row = self.features.get(feature)
+                if row is not None:
+                    seen = self.counts[row].tolist()
                     p = (seen[1] + PRIOR * p) / (seen[0] + seen[1] + PRIOR)
             odds = math.log(p / (1 - p)) - math.log(self.rate / (1 - self.rate))
             found = (odds if abs(odds) > NEUTRAL else 0.0) - COST
-            if len(self.known) > 500_000:
+            if len(self.known) > 200_000:
                 self.known.clear()
             self.known[word] = found
         return found
@@ -162,12 +168,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None
     counts = _word_counts(labelled)
     table = counts.where(sum(F.col(n) for n in names) >= MIN_COUNT).toPandas()
     by_fold = table[names].to_numpy(np.float64).reshape(len(table), FOLDS, 2)
+    features = {f: i for i, f in enumerate(table["feature"])}
     first_letters = table["feature"].str.len() == 1
     totals = by_fold[first_letters.to_numpy(bool)].sum(axis=0)
 
     def model(of: np.ndarray, total: np.ndarray) -> ToxicityModel:
         rate = (total[1] + 0.5) / (total.sum() + 1)
-        return ToxicityModel({f: (a, b) for f, (a, b) in zip(table["feature"], of.tolist())}, float(rate))
+        return ToxicityModel(features, of, float(rate))
 
     spark = docs.sparkSession
     points = []
