@@ -29,6 +29,11 @@ def sentence(seed: int, size: int, words: int = 400) -> list[str]:
     return [f"w{made.randrange(words)}" for _ in range(size)]
 
 
+def letters(words: list[str]) -> list[str]:
+    """The same words without digits."""
+    return ["".join(chr(97 + int(d)) for d in w[1:]) + "o" for w in words]
+
+
 def frame(spark, texts):
     """Documents with a null column and a column named like a result."""
     return spark.createDataFrame([(i, t, None, "kept") for i, t in enumerate(texts)],
@@ -159,7 +164,7 @@ def test_personal_data_matches_plain_patterns(spark):
 
 
 def test_a_word_that_only_stands_beside_one_value_is_removed(spark):
-    texts = [f"{' '.join(sentence(i, 9))} Zorblax wrote from z@example.org today {' '.join(sentence(50 + i, 9))}"
+    texts = [f"{' '.join(letters(sentence(i, 9)))} Zorblax wrote from z@example.org today {' '.join(letters(sentence(50 + i, 9)))}"
              for i in range(5)] + [f"today {' '.join(sentence(i, 60))} today" for i in range(60)]
     clean = [r.text for r in remove_personal_data(frame(spark, texts)).orderBy("doc_id").collect()]
     assert all("<term>" in t and "Zorblax" not in t for t in clean[:5]) and clean[5:] == texts[5:]
@@ -167,10 +172,9 @@ def test_a_word_that_only_stands_beside_one_value_is_removed(spark):
 
 def test_toxic_documents_are_dropped_and_clean_ones_stay(spark):
     made = random.Random(1)
-    spell = lambda w: "".join(chr(97 + int(d)) for d in w[1:]) + "o"
     texts, labels = [], []
     for i in range(400):
-        words = [spell(w) for w in sentence(i, 60)]
+        words = letters(sentence(i, 60))
         toxic = i % 5 == 0
         for at in range(0, 60, 12):
             words[at] = made.choice(["vilestuff", "nastyword"]) if toxic else words[at]
