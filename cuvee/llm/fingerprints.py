@@ -10,9 +10,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cuvee.llm.personal_data import bind
+
 PRIMES = (2_147_483_647, 2_147_483_629)
 BASES = (1_000_003, 998_244_353)
 WINDOW = 12
@@ -108,7 +111,16 @@ def fingerprint_of(texts: pd.Series) -> pd.Series:
     return pd.Series([fingerprint(t or "") for t in texts], dtype=object)
 
 
-@F.pandas_udf(T.DoubleType())
-def likeness_of(one: pd.Series, other: pd.Series) -> pd.Series:
-    """Likeness of two fingerprint columns, null where either is null."""
-    return pd.Series([None if a is None or b is None else likeness(a, b) for a, b in zip(one, other)], dtype="float64")
+def likeness_of(one: str, other: str) -> Column:
+    """Likeness of two fingerprint columns, null where either is null; needs no Python worker."""
+    def slots(mark: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(SLOTS - 1)), lambda i: F.substring(mark, 2 * i + 1, F.lit(2)))
+
+    def share(same: Column) -> Column:
+        equal = F.size(F.filter(same, lambda s: s)) / F.size(same)
+        return F.when(F.size(same) == 0, 1.0).otherwise(2 * equal / (1 + equal))
+
+    empty = F.unhex(F.lit(f"{EMPTY:04x}"))
+    compared = bind(F.unhex(one), lambda a: bind(F.unhex(other), lambda b: F.zip_with(
+        slots(a), slots(b), lambda x, y: F.when((x != empty) | (y != empty), x == y))))
+    return F.when(F.col(one).isNotNull() & F.col(other).isNotNull(), bind(F.array_compact(compared), share))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cuvee.llm.decontamination import find_leaks, leaked_words, remove_leaks
-from cuvee.llm.fingerprints import PrefixHashes, fingerprint, likeness
+from cuvee.llm.fingerprints import PrefixHashes, fingerprint, likeness, likeness_of
 from cuvee.llm.language_model import score_texts
 from cuvee.llm.licenses import find_licenses
 from cuvee.llm.main_text import extract_main_text, main_text
@@ -213,6 +213,16 @@ def test_fingerprints_follow_likeness_and_prefix_hashes_find_extensions():
     assert a.common_extension(3, b, 0) == 9 and a.span(3, 8) == b.span(0, 5)
 
 
+def test_likeness_columns_match_the_function(spark):
+    texts = ["", "", "a", "short text here", *[" ".join(sentence(i // 3, 80 + 40 * (i % 3))) for i in range(12)]]
+    marks = [fingerprint(t) for t in texts]
+    pairs = [(a, b) for a in marks for b in marks] + [(None, marks[0]), (marks[0], None)]
+    rows = spark.createDataFrame(pairs, "a string, b string").select("a", "b", likeness_of("a", "b").alias("x")).collect()
+    assert len(rows) == len(pairs)
+    for r in rows:
+        assert r.x == (None if r.a is None or r.b is None else pytest.approx(likeness(r.a, r.b)))
+
+
 def test_main_text_of_odd_pages(spark):
     page = ("<html><head><title>t</title><script>var a='</p>';</script></head><body><header>Top</header><nav><ul><li>Menu"
             "</ul></nav><div class='cookie-notice'>c</div><article><h1>Head &amp; line</h1><p>One <b>two</b><br>three"
