@@ -31,7 +31,7 @@ def land_exports(exports: Exports, dest: str) -> DataFrame:
     counts = []
     writes = []
     for kind, rows in (("erp", exports.erp), ("link", exports.link), ("web", exports.web)):
-        landed = with_period(rows, exports.files, exports.manifest_is_small) \
+        landed = with_period(rows, exports.files) \
             .join(F.broadcast(complete), PERIOD, "left_semi")
         writes.append(_writer(landed, f"{dest.rstrip('/')}/{kind}"))
         counts.append(rows.select(*SOURCE_ORDER).distinct().groupBy("file_id")

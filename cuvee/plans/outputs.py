@@ -13,6 +13,7 @@ from cuvee.operators.ordering import positions
 from cuvee.operators.revenue import total_revenue
 from cuvee.operators.segmentation import ORDINARY, PREMIUM
 from cuvee.schemas import PERIOD, REVENUE_COLUMNS, SEGMENT_COLUMNS
+from cuvee.session import qualified
 from cuvee.sources import workbooks
 from cuvee.sources.csv import read_csv_typed, write_csv
 from cuvee.sources.months import path_exists
@@ -117,6 +118,7 @@ def write_report_workbooks(revenue: DataFrame, dest: str) -> DataFrame:
         raise workbooks.SheetTooLarge(
             f"a revenue sheet holds at most {workbooks.SHEET_ROW_LIMIT - 1} rows; too many in {months}")
     totals = total_revenue(revenue)
+    dest = qualified(revenue.sparkSession, dest)
     numeric = workbooks.numeric_columns(revenue.schema, REVENUE_COLUMNS)
     rows = workbooks.as_cell_text(
         revenue.join(F.broadcast(totals), PERIOD), [*REVENUE_COLUMNS, "chiffre_affaires_total"])

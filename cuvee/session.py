@@ -55,8 +55,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the checkpoint folder, creating a local one only when none is set.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; that setting is
-    always used as given.  Only a session without one (a test or a laptop) gets
-    a fresh local folder.
+    always used as given.  Only a local session without one (a test or a laptop)
+    gets a fresh local folder; a cluster without one is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -65,11 +65,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="cuvee-ckpt-"))
+    else:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return sc.getCheckpointDir()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its filesystem, as Spark itself would resolve it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    filesystem = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return filesystem.makeQualified(place).toString()
+
+
 def work_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     """Shared folder where a job writes its outputs for one input folder.
 
@@ -82,7 +91,7 @@ def work_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     if not root:
         shared = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
         root = shared.rstrip("/") + "/cuvee-work"
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    tag = hashlib.sha1(qualified(spark, data_dir).encode()).hexdigest()[:10]
     name = os.path.basename(os.path.normpath(data_dir)) or "data"
     return f"{root.rstrip('/')}/{name}-{tag}/{job}"
 

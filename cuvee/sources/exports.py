@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +15,6 @@ from pyspark.sql import functions as F
 from cuvee.schemas import EXPORT_KINDS, PERIOD
 
 
-# Manifests of up to this many files are broadcast to the export scans (about
-# 40 bytes per file once pruned to file_id and period); a larger manifest is
-# joined by shuffling on file_id instead.
-MANIFEST_BROADCAST_MAX_FILES = 2_000_000
-# Up to this many file ids are pushed to the export scans as an IN filter.
-FILE_FILTER_MAX_IDS = 10_000
-
-
 @dataclass(frozen=True)
 class Exports:
     """The five landed tables of the monthly drops."""
@@ -34,35 +25,26 @@ class Exports:
     web: DataFrame
     expected: DataFrame | None = None
 
-    @cached_property
-    def manifest_is_small(self) -> bool:
-        """Whether the manifest has a proven size bound for broadcasting."""
-        return self.files.limit(MANIFEST_BROADCAST_MAX_FILES + 1).count() <= MANIFEST_BROADCAST_MAX_FILES
-
     def restrict_to_files(self, files: DataFrame) -> Exports:
         """The same exports, seen as if only ``files`` had landed.
 
-        When the chosen files are few (a month's drop, say) their ids become an
-        ``IN`` filter that reaches the Parquet scans, so row groups of other
-        files are skipped from their statistics; a longer list is applied as a
-        semi-join instead.
+        The range of their ids reaches the Parquet scans, which skip row groups
+        outside it; a semi-join then keeps exactly the chosen files.
         """
-        ids = files.select("file_id").distinct()
-        few = ids.limit(FILE_FILTER_MAX_IDS + 1).collect()
-        if len(few) <= FILE_FILTER_MAX_IDS:
-            keep = F.col("file_id").isin([r["file_id"] for r in few])
-            erp, link, web = self.erp.where(keep), self.link.where(keep), self.web.where(keep)
-        else:
-            erp = self.erp.join(ids, "file_id", "left_semi")
-            link = self.link.join(ids, "file_id", "left_semi")
-            web = self.web.join(ids, "file_id", "left_semi")
-        return Exports(files=files, erp=erp, link=link, web=web, expected=self.expected)
+        first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
+
+        def keep(rows: DataFrame) -> DataFrame:
+            within = rows.where(F.col("file_id").between(F.lit(first), F.lit(last)))
+            return within.join(files.select("file_id"), "file_id", "left_semi").select(*rows.columns)
+
+        return Exports(files=files, erp=keep(self.erp), link=keep(self.link), web=keep(self.web),
+                       expected=self.expected)
 
     def restrict_to_periods(self, periods: list[str]) -> Exports:
         """Only the files (and so the rows) of the given months.
 
-        The period filter reaches the manifest scan; the export scans are cut
-        down by a semi-join on the few file ids that remain.
+        The period filter reaches the manifest scan, and the ids of the files
+        that remain cut down the export scans.
         """
         files = self.files.where(F.col(PERIOD).isin(list(periods)))
         expected = self.expected
@@ -97,21 +79,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def with_period(rows: DataFrame, files: DataFrame, broadcast_manifest: bool = False) -> DataFrame:
+def with_period(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Attach the month of each row's file, as the first column.
 
-    The manifest has one row per landed file, far fewer than export rows.
-    With ``broadcast_manifest`` (set when its row count is checked, see
-    ``Exports.manifest_is_small``) every export scan joins it locally, so a
-    file that holds a large share of the rows never meets a shuffle;
-    otherwise Spark chooses from measured sizes and shuffles on file_id, with
-    adaptive execution splitting a skewed file.
+    The manifest has one row per landed file, far fewer than export rows, so
+    Spark normally broadcasts it from its measured size.
     """
-    manifest = files.select("file_id", PERIOD)
-    if broadcast_manifest:
-        manifest = F.broadcast(manifest)
-    joined = rows.join(manifest, "file_id", "inner")
-    return joined.select(PERIOD, *rows.columns)
+    return rows.join(files.select("file_id", PERIOD), "file_id", "inner").select(PERIOD, *rows.columns)
 
 
 def complete_periods(files: DataFrame) -> DataFrame:

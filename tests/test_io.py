@@ -8,6 +8,7 @@ import io
 import os
 import zipfile
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from cuvee.plans.close import CloseOutputs, close_month, close_months
 from cuvee.plans.landing import land_exports
 from cuvee.plans.monthly import MonthlyClose
 from cuvee.plans.round_trip import csv_round_trip
+from cuvee.session import ensure_checkpoint_dir, qualified
 from cuvee.sources import workbooks
 from cuvee.sources.csv import read_csv_inferred, read_csv_typed, write_csv
 from cuvee.sources.tables import CatalogTarget, publish_tables, read_published
@@ -93,6 +95,43 @@ def test_read_workbooks_types_rows_and_keeps_blanks(spark, scratch):
     assert len(got) == 4
 
 
+def _one_cell(path: str, value) -> None:
+    workbooks.write_bytes(path, workbooks.encode_workbook([("S", workbooks.sheet_xml(["x"], [["7"], [value]]))]))
+
+
+def test_dates_stored_as_day_numbers_are_read(spark, scratch):
+    _one_cell(f"{scratch}/days/a.xlsx", workbooks.Number("45292.5"))
+    for kind, want in ((T.TimestampNTZType(), datetime(2024, 1, 1, 12)), (T.DateType(), datetime(2024, 1, 1).date())):
+        schema = T.StructType([T.StructField("x", kind)])
+        rows = workbooks.read_workbooks(spark, f"{scratch}/days", schema).where("src_row = 2").collect()
+        assert [r["x"] for r in rows] == [want]
+    _one_cell(f"{scratch}/text/a.xlsx", "2024-03-05 10:20:30")
+    schema = T.StructType([T.StructField("x", T.TimestampNTZType())])
+    rows = workbooks.read_workbooks(spark, f"{scratch}/text", schema).where("src_row = 2").collect()
+    assert rows[0]["x"] == datetime(2024, 3, 5, 10, 20, 30)
+
+
+@pytest.mark.parametrize("value,kind", [("12,50", T.DoubleType()), ("12.7", T.LongType()), ("perhaps", T.BooleanType())])
+def test_a_cell_that_does_not_fit_is_named(spark, scratch, value, kind):
+    _one_cell(f"{scratch}/bad/book.xlsx", value)
+    schema = T.StructType([T.StructField("x", kind)])
+    with pytest.raises(Exception, match=rf"book\.xlsx, data row [12], column x: '({value}|7)'"):
+        workbooks.read_workbooks(spark, f"{scratch}/bad", schema).collect()
+
+
+def test_paths_name_their_filesystem(spark):
+    assert workbooks.arrow_uri("file:/a/b") == workbooks.arrow_uri("file:///a/b") == workbooks.arrow_uri("/a/b") == "/a/b"
+    assert workbooks.arrow_uri("s3a://bucket/a") == "s3://bucket/a"
+    assert qualified(spark, "/a/b") == qualified(spark, "file:///a/b") == "file:/a/b"
+
+
+def test_a_cluster_without_a_shared_checkpoint_folder_is_an_error():
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master="spark://host:7077")
+    session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda key, default: default))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        ensure_checkpoint_dir(session)
+
+
 def _two_months(spark, expected=None):
     erp1, link1, web1 = handmade_month("2024-01", month_index=0)
     erp2, link2, web2 = handmade_month("2024-02", month_index=1)
