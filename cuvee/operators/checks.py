@@ -202,15 +202,20 @@ def check_segment_membership(revenue: DataFrame, premium: DataFrame, ordinary: D
     def listed(df: DataFrame, flag: str) -> DataFrame:
         return df.select(*by, rp.alias("_rp")).distinct().withColumn(flag, F.lit(True))
 
-    rescored = zscore(revenue.select(*by, "price"), by=by).select(
-        *by, rp.alias("_rp"), F.round("z_score", Z_COMPARE_SCALE).alias("_z"))
+    # Counted per price first: a popular price is then one row of the join.
+    rescored = zscore(revenue.select(*by, "price"), by=by).groupBy(
+        *by, rp.alias("_rp"), F.round("z_score", Z_COMPARE_SCALE).alias("_z")).agg(F.count(F.lit(1)).alias("_n"))
     flagged = (
         rescored.join(listed(premium, "_in_premium"), [*by, "_rp"], "left")
         .join(listed(ordinary, "_in_ordinary"), [*by, "_rp"], "left")
     )
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("_n")).otherwise(0))
+
     counts = flagged.groupBy(*by).agg(
-        F.count_if(F.col("_in_premium") & (F.col("_z") <= PREMIUM_THRESHOLD)).alias("_premium_bad"),
-        F.count_if(F.col("_in_ordinary") & (F.col("_z") > PREMIUM_THRESHOLD)).alias("_ordinary_bad"),
+        rows_where(F.col("_in_premium") & (F.col("_z") <= PREMIUM_THRESHOLD)).alias("_premium_bad"),
+        rows_where(F.col("_in_ordinary") & (F.col("_z") > PREMIUM_THRESHOLD)).alias("_ordinary_bad"),
     )
     long = counts.select(
         *by,

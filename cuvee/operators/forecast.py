@@ -8,11 +8,8 @@ from pyspark.sql import functions as F
 from cuvee.functions import month_shift
 from cuvee.schemas import PERIOD
 
-# Months of history a product needs before its trend is trusted; with fewer
-# the forecast is the product's mean monthly units.
-MIN_TREND_MONTHS = 3
-# The trend is damped towards the mean: forecast = mean + DAMPING * (trend - mean).
-DAMPING = 0.5
+# Months of history with which half of a product's trend is believed.
+HALF_TREND_MONTHS = 6
 
 
 def month_index(period: str | Column = PERIOD) -> Column:
@@ -21,6 +18,15 @@ def month_index(period: str | Column = PERIOD) -> Column:
     return F.substring(p, 1, 4).cast("int") * 12 + F.substring(p, 6, 2).cast("int") - 1
 
 
+def shrunk_trend(mean: Column, trend: Column, months: Column) -> Column:
+    """The mean moved towards the trend, the further the more months of history; never negative.
+
+    Without a trend (one month of history) it is the mean.
+    """
+    moved = months / (months + HALF_TREND_MONTHS) * (trend - mean)
+    return F.greatest(mean + F.coalesce(moved, F.lit(0.0)), F.lit(0.0))
+
+
 def units_forecast(revenue: DataFrame, until: str | None = None) -> DataFrame:
     """Forecast every product's units for the month after ``until``.
 
@@ -28,9 +34,8 @@ def units_forecast(revenue: DataFrame, until: str | None = None) -> DataFrame:
     it is used, so the same function backtests a held-out month.  Per
     product, a least-squares trend over its monthly units (months with a NULL
     count are skipped; missing months are not zeros) is evaluated at the next
-    month and damped towards the product's mean; with fewer than
-    ``MIN_TREND_MONTHS`` months the mean is used.  Forecasts are never
-    negative.  One grouped aggregate per product, so the work spreads with the
+    month and shrunk towards the product's mean, the more the shorter the
+    history (see ``shrunk_trend``).  One grouped aggregate per product, so the work spreads with the
     number of products.
     """
     history = revenue.where(F.col("total_sales").isNotNull())
@@ -48,19 +53,16 @@ def units_forecast(revenue: DataFrame, until: str | None = None) -> DataFrame:
     )
     next_t = month_index(F.lit(until)) + 1
     trend = F.col("_intercept") + F.col("trend_per_month") * next_t
-    use_trend = (F.col("months_observed") >= MIN_TREND_MONTHS) & F.col("trend_per_month").isNotNull()
-    raw = F.when(use_trend, F.col("mean_units") + F.lit(DAMPING) * (trend - F.col("mean_units"))) \
-        .otherwise(F.col("mean_units"))
     return fitted.select(
         "product_id", "last_period",
         month_shift(F.lit(until), 1).alias("forecast_period"),
         "months_observed", "mean_units", "trend_per_month",
-        F.greatest(raw, F.lit(0.0)).alias("forecast_units"),
-        F.when(use_trend, F.lit("damped_trend")).otherwise(F.lit("mean")).alias("method"),
+        shrunk_trend(F.col("mean_units"), trend, F.col("months_observed")).alias("forecast_units"),
+        F.when(F.col("trend_per_month").isNotNull(), F.lit("damped_trend")).otherwise(F.lit("mean")).alias("method"),
     )
 
 
-def forecast_backtest(revenue: DataFrame, min_history: int = MIN_TREND_MONTHS) -> DataFrame:
+def forecast_backtest(revenue: DataFrame) -> DataFrame:
     """Accuracy of ``units_forecast`` month by month, on months it did not see.
 
     For every product row of month M, the product is forecast from its rows
@@ -68,8 +70,7 @@ def forecast_backtest(revenue: DataFrame, min_history: int = MIN_TREND_MONTHS) -
     A least-squares fit needs only additive sums (n, sum t, sum u, sum t*t,
     sum t*u), so each row's history is a running sum over the product's
     earlier months: one window per product (at most one row per month), no
-    row is copied per target month.  Months before the ``min_history``-th
-    month of the data are not scored.
+    row is copied per target month.  Every row with any earlier month is scored.
     """
     t = (month_index() - F.lit(2000 * 12)).cast("double")
     series = (revenue.where(F.col("total_sales").isNotNull())
@@ -87,11 +88,7 @@ def forecast_backtest(revenue: DataFrame, min_history: int = MIN_TREND_MONTHS) -
     slope = F.when(denominator != 0, (n * stu - st * su) / denominator)
     mean = su / n
     trend = (su - slope * st) / n + slope * F.col("t")
-    use_trend = (n >= MIN_TREND_MONTHS) & slope.isNotNull()
-    forecast = F.greatest(F.when(use_trend, mean + F.lit(DAMPING) * (trend - mean)).otherwise(mean), F.lit(0.0))
-    months = sorted(r[PERIOD] for r in series.select(PERIOD).distinct().collect())
-    scored_months = months[min_history:]
-    scored = sums.where(F.col(PERIOD).isin(scored_months)).select(PERIOD, forecast.alias("f"), "u")
+    scored = sums.select(PERIOD, shrunk_trend(mean, trend, n).alias("f"), "u")
     return scored.groupBy(PERIOD).agg(
         F.count(F.lit(1)).cast("long").alias("products"),
         F.avg(F.abs(F.col("f") - F.col("u"))).alias("mae"),

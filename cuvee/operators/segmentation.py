@@ -50,6 +50,7 @@ def attach_stats(df: DataFrame, stats: DataFrame, by: Sequence[str] = BY) -> Dat
     The statistics have one row per group; grouped by month that is a handful
     of rows whatever the data volume, so it is broadcast instead of moving the
     big side.  (A window over the month would put a whole month in one task.)
+    Other groups may be many, so Spark picks the join from their measured size.
     """
     by = list(by)
     if not by:
@@ -58,7 +59,7 @@ def attach_stats(df: DataFrame, stats: DataFrame, by: Sequence[str] = BY) -> Dat
         key = "_whole_table"
         return (df.withColumn(key, F.lit(0))
                 .join(F.broadcast(stats.withColumn(key, F.lit(0))), key, "left").drop(key))
-    return df.join(F.broadcast(stats), by, "left")
+    return df.join(F.broadcast(stats) if by == [PERIOD] else stats, by, "left")
 
 
 def zscore(df: DataFrame, col: str = "price", by: Sequence[str] = BY) -> DataFrame:

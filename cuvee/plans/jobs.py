@@ -414,9 +414,9 @@ def verify_published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_segment_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each month's sorted premium and ordinary extracts; the lines as read back."""
-    plan = _plan(spark, data_dir)
+    plan = _staged_plan(spark, data_dir)
     dest = work_dir(spark, data_dir, "write_segment_extracts")
-    lines = outputs.number_extract_lines(plan.segmented)
+    lines = stage_table(outputs.number_extract_lines(plan.segmented), "lines")
     outputs.write_segment_extracts(lines, dest)
     written = outputs.read_segment_extracts(spark, dest)
     return written.join(lines.select(PERIOD, "segment", "product_id", "line"),
@@ -426,7 +426,7 @@ def write_segment_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_report_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one revenue workbook per month; detail rows and total as read back."""
-    plan = _plan(spark, data_dir)
+    plan = _staged_plan(spark, data_dir)
     dest = work_dir(spark, data_dir, "write_report_workbooks")
     outputs.write_report_workbooks(plan.revenue, dest).collect()
     return outputs.read_report_workbooks(spark, dest)

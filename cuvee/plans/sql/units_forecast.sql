@@ -17,9 +17,9 @@
 SELECT f.product_id, f.last_period,
        strftime(strptime(l.until || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH, '%Y-%m') AS forecast_period,
        f.months_observed, f.mean_units, f.trend_per_month,
-       greatest(CASE WHEN f.months_observed >= 3 AND f.trend_per_month IS NOT NULL
-                     THEN f.mean_units + 0.5 * (f.intercept + f.trend_per_month * (l.until_t + 1) - f.mean_units)
+       greatest(CASE WHEN f.months_observed > 1
+                     THEN f.mean_units + f.months_observed / (f.months_observed + 6.0) * (f.intercept + f.trend_per_month * (l.until_t + 1) - f.mean_units)
                      ELSE f.mean_units END, 0.0) AS forecast_units,
-       CASE WHEN f.months_observed >= 3 AND f.trend_per_month IS NOT NULL
+       CASE WHEN f.months_observed > 1
             THEN 'damped_trend' ELSE 'mean' END AS method
 FROM fitted f, latest l

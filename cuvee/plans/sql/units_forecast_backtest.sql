@@ -4,8 +4,6 @@
            CAST(substr(period, 1, 4) AS INTEGER) * 12 + CAST(substr(period, 6, 2) AS INTEGER) - 1 AS t,
            total_sales::DOUBLE AS u
     FROM revenue WHERE total_sales IS NOT NULL
-), month_order AS (
-    SELECT period, row_number() OVER (ORDER BY period) AS k FROM (SELECT DISTINCT period FROM series)
 ), fits AS (
     SELECT cur.product_id, cur.period, cur.t, cur.u, count(*) AS n, avg(h.u) AS mean_u,
            regr_slope(h.u, h.t) AS slope, regr_intercept(h.u, h.t) AS intercept
@@ -13,11 +11,10 @@
     GROUP BY cur.product_id, cur.period, cur.t, cur.u
 ), backtested AS (
     SELECT f.period, f.u,
-           greatest(CASE WHEN f.n >= 3 AND f.slope IS NOT NULL
-                         THEN f.mean_u + 0.5 * (f.intercept + f.slope * f.t - f.mean_u)
+           greatest(CASE WHEN f.n > 1
+                         THEN f.mean_u + f.n / (f.n + 6.0) * (f.intercept + f.slope * f.t - f.mean_u)
                          ELSE f.mean_u END, 0.0) AS forecast
-    FROM fits f JOIN month_order m ON m.period = f.period
-    WHERE m.k > 3
+    FROM fits f
 )
 SELECT period, count(*)::BIGINT AS products, avg(abs(forecast - u)) AS mae, avg(forecast - u) AS bias,
        avg(abs(u)) AS mean_units

@@ -13,6 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cuvee.operators import analytics
+from cuvee.operators.checks import check_segment_membership
 from cuvee.operators.cleaning import clean_erp
 from cuvee.operators.clusters import link_components
 from cuvee.operators.dedup import first_per_key
@@ -167,6 +168,18 @@ def test_fused_gates_equal_individual_checks(spark, data_root):
     assert _norm(plan.blocking_checks().collect()) == _norm(plan.blocking_checks_one_by_one().collect())
 
 
+def test_membership_check_counts_prices_before_joining(spark):
+    # A popular price: many products, one row of the join.
+    rows = [("2024-01", i, 10.0) for i in range(200)] + [("2024-01", 500, 900.0)]
+    revenue = spark.createDataFrame(rows, "period string, product_id long, price double")
+    premium, ordinary = revenue.where("price < 100"), revenue.where("price > 100")
+    found = check_segment_membership(revenue, premium, ordinary)
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    join = max(i for i, line in enumerate(plan) if "Join LeftOuter" in line and "_rp" in line)
+    assert any("Aggregate" in line and "AS _n#" in line and "_rp" in line for line in plan[join:])
+    assert {r["subject"]: r["observed"] for r in found.collect()} == {"premium": 200.0, "ordinary": 1.0}
+
+
 def test_no_python_udf_and_keyed_windows_in_core_plans(spark, data_root):
     plan = MonthlyClose.from_dir(spark, os.path.join(data_root, "sf0.001"))
     text = plan.segmented._jdf.queryExecution().executedPlan().toString()
