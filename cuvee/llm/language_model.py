@@ -1,173 +1,186 @@
 """Log-probabilities of texts under a probabilistic suffix tree over words.
 
-The tree predicts the next word from contexts of variable length.  A context
-grows by one earlier word only where it is frequent, and stays only where it
-predicts differently enough from the next shorter one.  Its counts are discounted
-and smoothed with the shorter context's prediction, and a word is scored from
-the longest kept context that the text ends with there.
-
-The tree's symbols are the most frequent words, one class for all rarer words,
-and the end of a text.  A rare word's probability within its class comes from its
-own count, by a join, so the vocabulary may be of any size.  All words that
-training has not seen are one event.
-
-Words are cut at ASCII white space and A-Z is lower-cased.
+The tree predicts the next word from contexts of variable length.  A kept context
+grows by one earlier word as long as the longer one occurs again and predicts
+differently enough from the shorter one, so its depth follows the texts.  Its
+counts are discounted and smoothed with the shorter context's prediction, and a
+word is scored from the longest kept context that the text ends with there.
+
+The tree is a table of runs of words.  The logarithm of a prediction is a sum with
+one term for each run that ends at the word or before it, so a text's score is the
+sum of the terms of all its runs: a join by run.  Only the most frequent runs are
+also looked up in memory, which spares the join most of its rows.
+
+Words are cut at ASCII white space and A-Z is lower-cased.  Words and runs are told
+apart by 64-bit hashes.  All words that training has not seen are one event.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cuvee.session import stage_table
 
-DEPTH = 2
-
-# Words with a symbol of their own; 0 is any other word, END the end of a text.
-SYMBOLS = 4096
-END = SYMBOLS + 1
-BASE = 1 << 13
-
-# Least share of all tokens for a context to be tried, and for a continuation
-# to be kept.  They bound the tree, whatever the size of the corpus.
-CONTEXT_SHARE = 1e-5
-GRAM_SHARE = 1e-6
+# Occurrences from which a context is tried and a continuation listed.
+MIN_COUNT = 2
 DISCOUNT = 0.75
 
-# The most frequent words are looked up in memory, all others by a join.
-FREQUENT_WORDS = 100_000
-
-PARTS = "struct<n_tokens:long,n_known:long,base:double,score:double,rare:array<binary>>"
-
-
-def words_of(text: bytes | None) -> list[bytes]:
-    return (text or b"").lower().split()
-
-
-def gram_codes(symbols: np.ndarray, size: int) -> np.ndarray:
-    """One number for each run of ``size`` symbols, later ones in the lower digits."""
-    codes = np.zeros(max(0, len(symbols) - size + 1), np.int64)
-    for i in range(size):
-        codes = codes * BASE + symbols[i:i + len(codes)]
-    return codes
-
-
-def _find(table: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Place of each code in a sorted table, and whether it is there."""
-    if not len(table):
-        return np.zeros(len(codes), np.int64), np.zeros(len(codes), bool)
-    at = np.minimum(np.searchsorted(table, codes), len(table) - 1)
-    return at, table[at] == codes
-
-
-@dataclass
-class SuffixTree:
-    """Predictions of the next symbol; ``levels`` hold the kept contexts of 1, 2, ... symbols."""
-
-    first: np.ndarray
-    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=list)
-
-    def chances(self, symbols: np.ndarray) -> np.ndarray:
-        """Probability of every symbol but the first, which stands for the start."""
-        found = self.first[symbols[1:]]
-        for size, level in enumerate(self.levels, 1):
-            if len(symbols) > size:
-                found[size - 1:] = self._refine(level, gram_codes(symbols, size + 1), found[size - 1:])
-        return found
-
-    @staticmethod
-    def _refine(level, grams: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        contexts, left, known, share = level
-        at, kept = _find(contexts, grams // BASE)
-        if not kept.any():
-            return shorter
-        gram, seen = _find(known, grams)
-        refined = left[at] * shorter + (np.where(seen, share[gram], 0.0) if len(known) else 0.0)
-        return np.where(kept, refined, shorter)
-
-    def grow(self, grams: np.ndarray, counts: np.ndarray, contexts: np.ndarray, totals: np.ndarray) -> None:
-        """Add the contexts, one symbol longer than before, that pass the divergence test.
-
-        A context passes if the log-likelihood that it adds to its
-        continuations exceeds their number, which is what chance alone can add.
-        """
-        order, by = np.argsort(grams), np.argsort(contexts)
-        grams, counts, contexts, totals = grams[order], counts[order], contexts[by], totals[by]
-        size = len(self.levels) + 1
-        at, kept = _find(contexts, grams // BASE)
-        grams, counts, at = grams[kept], counts[kept], at[kept]
-        share = np.maximum(counts - DISCOUNT, 0) / totals[at]
-        left = 1 - np.bincount(at, share, len(contexts))
-        # The same continuation after the shorter context.
-        tail = np.stack([grams // BASE ** i % BASE for i in range(size - 1, -1, -1)])
-        shorter = self.first[tail[-1]]
-        for i, level in enumerate(self.levels, 1):
-            codes = np.zeros(len(grams), np.int64)
-            for symbol in tail[size - i - 1:]:
-                codes = codes * BASE + symbol
-            shorter = self._refine(level, codes, shorter)
-        gain = np.bincount(at, counts * np.log((share + left[at] * shorter) / shorter), len(contexts))
-        good = gain > np.bincount(at, minlength=len(contexts))
-        self.levels.append((contexts[good], left[good], grams[good[at]], share[good[at]]))
-
-
-def _count_words(docs: DataFrame) -> DataFrame:
-    """(word, n): occurrences in training texts, 0 for words that only others have."""
+# Symbols for the start and the end of a text.
+START, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
+
+# The most frequent runs are looked up in memory, all others by a join.
+FREQUENT_RUNS = 1_000_000
+
+# Most bits, as a power of two, of a filter that tells which runs are surely not in a table.
+FILTER_BITS = 28
+CACHED_WORDS = 250_000
+
+# Words that are hashed and counted at once.
+SLICE_WORDS = 1_000_000
+
+PARTS = "struct<n_tokens:long,known:long,base:double,score:double,rare:array<long>>"
+
+
+class Symbols:
+    """Hashes of the words of texts, each text between START and END."""
+
+    def __init__(self) -> None:
+        self.known: dict[bytes, int] = {}
+
+    def _code(self, word: bytes) -> int:
+        code = self.known[word] = xxhash.xxh3_64_intdigest(word)
+        return code
+
+    def slices(self, texts: Iterable[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Symbols of one text after the other, and the number of symbols of each, a slice at a time."""
+        codes, sizes, length = [], [], 0
+        for text in texts:
+            known = self.known
+            if len(known) > CACHED_WORDS:
+                known.clear()
+            words = (text or b"").lower().split()
+            codes += [np.array([START]), np.fromiter((known[w] if w in known else self._code(w) for w in words),
+                                                     np.uint64, len(words)), np.array([END])]
+            sizes.append(len(words) + 2)
+            length += sizes[-1]
+            if length > SLICE_WORDS:
+                yield np.concatenate(codes), np.array(sizes)
+                codes, sizes, length = [], [], 0
+        if sizes:
+            yield np.concatenate(codes), np.array(sizes)
+
+
+def runs(codes: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each size from 1: a hash of the run that starts at each place, and whether it is within one text."""
+    keys, within = codes, np.ones(len(codes), bool)
+    yield keys.astype(np.int64), within
+    for size in range(2, longest + 1):
+        within = within[:-1] & (codes[size - 2:-1] != END)
+        keys = keys[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[size - 1:]
+        keys = (keys ^ (keys >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        keys ^= keys >> np.uint64(29)
+        yield keys.astype(np.int64), within
+
+
+def _filter(table: DataFrame, key: str = "key") -> np.ndarray:
+    """At least eight bits for each key of a table, up to the greatest size; see ``_maybe``."""
+    power = min(max((8 * table.count()).bit_length(), 15), FILTER_BITS)
+    slot = F.col(key).bitwiseAND(F.lit((1 << power) - 1))
+    rows = (table.select(F.shiftright(slot, 15).alias("part"), slot.bitwiseAND(F.lit(32767)).alias("bit"))
+            .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
+    bits = np.zeros((1 << power - 15, 4096), np.uint8)
+    for row in rows:
+        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return bits.reshape(-1)
+
+
+def _maybe(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """False where a key is surely not in the filter's table."""
+    slot = keys & (8 * len(bits) - 1)
+    return (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _count_runs(texts: DataFrame, size: int, listed=None, kept=None) -> DataFrame:
+    """(key, context, suffix, n): runs of a size, with the runs that lack their last and their first word.
+
+    A run can only occur again if both shorter ones do (``listed``).  It is of use
+    if what lies between its first and last word, or follows its second, is a kept
+    context (``kept``).
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
+        symbols = Symbols()
         for batch in batches:
-            for text, learn in zip(batch["text"], batch["learn"]):
-                words = words_of(text)
-                counts.update(words if learn else dict.fromkeys(words, 0))
-                if len(counts) > 1_000_000:
-                    yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
-                    counts.clear()
-        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
-
-    return docs.mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def _fit_tree(texts: DataFrame, index, first: np.ndarray, tokens: int) -> SuffixTree:
-    """Grow the tree level by level over the training texts."""
+            for codes, _ in symbols.slices(batch["text"]):
+                found = list(runs(codes, size))
+                keys, within = found[-1]
+                shorter = found[-2][0] if size > 1 else keys
+                if listed is not None:
+                    again = _maybe(listed.value, shorter)
+                    within = within & again[:-1] & again[1:]
+                if kept is not None:
+                    use = _maybe(kept.value, found[-3][0])
+                    within = within & (use[1:-1] | use[2:])
+                at = np.flatnonzero(within)
+                unique, first, n = np.unique(keys[at], return_index=True, return_counts=True)
+                at = at[first]
+                yield pd.DataFrame({"key": unique, "context": shorter[at], "suffix": shorter[at + (size > 1)], "n": n})
+
+    return (texts.mapInPandas(count, "key long, context long, suffix long, n long")
+            .groupBy("key", "context", "suffix").agg(F.sum("n").alias("n")))
+
+
+def _grow(texts: DataFrame, words: DataFrame) -> list[DataFrame]:
+    """(key, n, score): the terms of all runs of two and more words and of all contexts, a table for each length.
+
+    A context passes if the log-likelihood that it adds to what follows it in the
+    training texts exceeds the number of its listed continuations, which is what
+    chance alone can add.
+    """
     sc = texts.sparkSession.sparkContext
-    tree = SuffixTree(first / max(first.sum(), 1))
-    frequent = np.flatnonzero(first >= CONTEXT_SHARE * tokens)
-    contexts, totals = frequent, first[frequent]
-    for size in range(1, DEPTH + 1):
-        if not len(contexts):
+    counts, shorter, kept, terms = words.where(F.col("n") >= MIN_COUNT), words, None, []
+    while True:
+        listed = sc.broadcast(_filter(counts))
+        grams = stage_table(_count_runs(texts, len(terms) + 2, listed, kept).where(F.col("n") >= MIN_COUNT), "runs")
+        for used in filter(None, (listed, kept)):
+            used.destroy()
+        tried = (grams.join(shorter.select(F.col("key").alias("suffix"), F.col("p").alias("q")), "suffix")
+                 .join(counts.select(F.col("key").alias("context"), F.col("n").alias("total")), "context")
+                 .withColumn("share", (F.col("n") - DISCOUNT) / F.col("total")))
+        left = tried.groupBy("context").agg((1 - F.sum("share")).alias("left"))
+        fitted = stage_table(tried.join(left, "context").withColumn("p", F.col("share") + F.col("left") * F.col("q"))
+                             .select("key", "context", "n", "total", "left", "q", "p"), "fitted")
+        contexts = (fitted.groupBy("context", "total", "left")
+                    .agg(F.sum(F.col("n") * F.log(F.col("p") / F.col("q"))).alias("gain"), F.sum("n").alias("followed"),
+                         F.count(F.lit(1)).alias("size"))
+                    .where(F.col("gain") + (F.col("total") - F.col("followed")) * F.log("left") > F.col("size")))
+        contexts = stage_table(contexts.select("context", "total", "left"), "contexts")
+        if contexts.isEmpty():
+            return terms
+        shorter = fitted.join(contexts.select("context"), "context", "left_semi")
+        terms.append(shorter.select("key", "n", F.log10(F.col("p") / (F.col("q") * F.col("left"))).alias("score"))
+                     .union(contexts.select("context", "total", F.log10("left"))))
+        counts, kept = grams, sc.broadcast(_filter(contexts, "context"))
+
+
+def _most_frequent(table: DataFrame) -> pd.DataFrame:
+    """At most FREQUENT_RUNS rows with the highest counts, by key."""
+    level = F.floor(F.log2("n") * 8)
+    cut, rows = None, 0
+    for row in sorted(table.groupBy(level.alias("level")).count().collect(), reverse=True):
+        rows += row["count"]
+        if rows > FREQUENT_RUNS:
             break
-        wanted = sc.broadcast(np.sort(contexts))
-
-        def grams(batches: Iterator[pd.DataFrame], size=size, wanted=wanted) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                found = [np.zeros(0, np.int64)]
-                for text in batch["text"]:
-                    codes = gram_codes(_symbols(words_of(text), index.value[0]), size + 1)
-                    found.append(codes[_find(wanted.value, codes // BASE)[1]])
-                codes, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pd.DataFrame({"gram": codes, "n": n})
-
-        table = (texts.mapInPandas(grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-                 .where(F.col("n") >= GRAM_SHARE * tokens).toPandas())
-        codes, counts = table["gram"].to_numpy(np.int64), table["n"].to_numpy(np.float64)
-        tree.grow(codes, counts, contexts, totals)
-        longer = (counts >= CONTEXT_SHARE * tokens) & (codes % BASE != END)
-        contexts, totals = codes[longer], counts[longer]
-    return tree
-
-
-def _symbols(words: list[bytes], index: dict[bytes, int]) -> np.ndarray:
-    """Symbols of a text between two ends."""
-    at = np.fromiter(map(index.get, words, [SYMBOLS] * len(words)), np.int64, len(words))
-    return np.concatenate(([END], np.where(at < SYMBOLS, at + 1, 0), [END]))
+        cut = row["level"]
+    return table.where(F.lit(False) if cut is None else level >= cut).drop("n").toPandas().sort_values("key")
 
 
 def score_texts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame:
@@ -182,58 +195,62 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame
     """
     sc = docs.sparkSession.sparkContext
     content = F.col(text).cast("binary")
-    learns = F.coalesce(learn, F.lit(False))
-    words = stage_table(_count_words(docs.select(content.alias("text"), learns.alias("learn"))), "words")
-    n_words, distinct = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    texts = docs.where(learns).count()
-    tokens, events = n_words + texts, n_words + texts + distinct + (texts > 0) + 1
-
-    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
-    counts = top["n"].to_numpy(np.float64)
-    own = counts[:SYMBOLS]
-    others, other_words = n_words - own.sum(), distinct - (own > 0).sum()
-    # Within the class of rarer words: the discounted count, and all of the discount for unseen words.
-    unseen = float((DISCOUNT * other_words + 1) / (others + 1))
-
-    first = np.zeros(END + 1)
-    first[0], first[END] = others + 1, texts + 0.5
-    # A symbol that is only in unlearnt texts counts as a word of the class seen once at most.
-    first[1:len(own) + 1] = np.maximum(own, 0.5)
-    base = np.log10((counts + 1) / events)
-    inner = np.where(np.arange(len(counts)) < SYMBOLS, 0.0,
-                     np.log10(np.where(counts > 0, np.maximum(counts - DISCOUNT, 0.25) / (others + 1), unseen)))
-    frequent = sc.broadcast(({bytes(w): i for i, w in enumerate(top["word"])}, base, inner, counts > 0))
-    tree = sc.broadcast(_fit_tree(docs.where(learns).select(content.alias("text")), frequent, first, tokens))
-    end_base = float(np.log10((texts + 1) / events))
+    learnt = docs.where(F.coalesce(learn, F.lit(False))).select(content.alias("text"))
+    words = stage_table(_count_runs(learnt, 1).select("key", "n"), "words")
+    is_token = F.col("key") != int(START)
+    tokens, distinct = words.where(is_token).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    # What a token scores that training has not seen; the terms of known ones are added to it.
+    unseen = (DISCOUNT * distinct + 1) / (tokens + 1)
+    base_unseen = -float(np.log10(tokens + distinct + 1))
+
+    words = words.withColumn("p", (F.col("n") - DISCOUNT) / float(tokens + 1))
+    single = words.where(is_token).select("key", "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"),
+                                          F.log10(F.col("p") / unseen).alias("score"))
+    longer = [t.select("key", "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "score")
+              for t in _grow(learnt, words)]
+    longest = len(longer) + 1
+    terms = stage_table(reduce(DataFrame.union, longer, single).groupBy("key").agg(
+        F.max("n").alias("n"), F.sum("known").alias("known"), F.sum("base").alias("base"),
+        F.sum("score").alias("score")), "terms")
+    top = _most_frequent(terms)
+    frequent = sc.broadcast((top["key"].to_numpy(np.int64), top[["known", "base", "score"]].to_numpy(np.float64)))
+    listed = sc.broadcast(_filter(terms))
 
     @F.pandas_udf(PARTS)
     def parts(contents: pd.Series) -> pd.DataFrame:
-        index, base, inner, seen = frequent.value
-        rows = []
-        for content in contents:
-            line = words_of(content)
-            at = np.fromiter(map(index.get, line, [-1] * len(line)), np.int64, len(line))
-            found = at[at >= 0]
-            symbols = np.concatenate(([END], np.where((at >= 0) & (at < SYMBOLS), at + 1, 0), [END]))
-            score = np.log10(tree.value.chances(symbols)).sum() + inner[found].sum()
-            rows.append((len(line) + 1, int(seen[found].sum()) + (texts > 0), base[found].sum() + end_base, score,
-                         [line[i] for i in np.flatnonzero(at < 0)]))
-        return pd.DataFrame(rows, columns=["n_tokens", "n_known", "base", "score", "rare"])
+        keys, values = frequent.value
+        symbols, rows = Symbols(), []
+        for codes, sizes in symbols.slices(contents):
+            of_text = np.repeat(np.arange(len(sizes)), sizes)
+            sums, rare, owners = np.zeros((3, len(sizes))), [], []
+            for found, within in runs(codes, longest):
+                at = np.flatnonzero(within & _maybe(listed.value, found))
+                found, owner = found[at], of_text[at]
+                place = np.minimum(np.searchsorted(keys, found), max(len(keys) - 1, 0))
+                held = keys[place] == found if len(keys) else np.zeros(len(found), bool)
+                for i in range(3):
+                    sums[i] += np.bincount(owner[held], values[place[held], i], len(sizes))
+                rare.append(found[~held])
+                owners.append(owner[~held])
+            owner = np.concatenate(owners)
+            order = np.argsort(owner, kind="stable")
+            ends = np.searchsorted(owner[order], np.arange(1, len(sizes)))
+            rows.append(pd.DataFrame({"n_tokens": sizes - 1, "known": sums[0].astype(np.int64), "base": sums[1],
+                                      "score": sums[2], "rare": np.split(np.concatenate(rare)[order], ends)}))
+        return pd.concat(rows, ignore_index=True)
 
     results = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     kept = [c for c in docs.columns if c != text and c not in results]
-    # The row number ties a text to its rare words; staging keeps it fixed.
+    # The row number ties a text to its rare runs; staging keeps it fixed.
     scored = stage_table(docs.select(*kept, parts(content).alias("_p"))
                          .withColumn("_row", F.monotonically_increasing_id()), "scored")
-    within = F.when(F.col("n") > 0, (F.col("n") - DISCOUNT) / float(others + 1)).otherwise(unseen)
-    rare = (scored.select("_row", F.explode("_p.rare").alias("word")).join(words, "word").groupBy("_row")
-            .agg(F.count_if(F.col("n") > 0).alias("_known"), F.sum(F.log10((F.col("n") + 1) / events)).alias("_base"),
-                 F.sum(F.log10(within)).alias("_score")))
+    rare = (scored.select("_row", F.explode("_p.rare").alias("key")).join(terms, "key").groupBy("_row")
+            .agg(F.sum("known").alias("_known"), F.sum("base").alias("_base"), F.sum("score").alias("_score")))
 
-    def both(part: str, more: str) -> Column:
-        return F.col(f"_p.{part}") + F.coalesce(F.col(more), F.lit(0))
+    def both(part: str, unknown: float = 0) -> Column:
+        return F.col(f"_p.{part}") + F.coalesce(F.col(f"_{part}"), F.lit(0)) + F.col("_p.n_tokens") * F.lit(unknown)
 
     return scored.join(rare, "_row", "left").select(
-        *kept, F.col("_p.n_tokens").alias("n_tokens"), both("n_known", "_known").alias("n_known"),
-        F.lit(int(tokens)).cast(T.LongType()).alias("train_tokens"), both("base", "_base").alias("base_score"),
-        both("score", "_score").alias("score"))
+        *kept, F.col("_p.n_tokens").alias("n_tokens"), both("known").alias("n_known"),
+        F.lit(int(tokens)).cast(T.LongType()).alias("train_tokens"), both("base", base_unseen).alias("base_score"),
+        both("score", float(np.log10(unseen))).alias("score"))

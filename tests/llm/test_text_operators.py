@@ -204,6 +204,19 @@ def test_language_model_counts_exactly_and_predicts_better(spark):
     assert sum(r.score for r in tested) > sum(r.base_score for r in tested)
 
 
+def test_language_model_learns_long_contexts_and_rare_words(spark):
+    made = random.Random(5)
+    # The fourth word follows from the first, through two words that are always drawn anew.
+    far = [" ".join(f"{a} {made.choice('xy')} {made.choice('xy')} {a}{a}" for a in made.choices("abcd", k=50))
+           for _ in range(60)]
+    # 6,000 words, each seen a few times, that name the next word.
+    pairs = [" ".join(f"l{i} r{i}" for i in made.sample(range(6000), 1000)) for _ in range(60)]
+    docs = frame(spark, far + pairs)
+    rows = {r.doc_id: r.score / r.n_tokens for r in score_texts(docs, F.col("doc_id") % 10 > 0).collect()}
+    assert all(rows[i] > -0.4 for i in range(0, 60, 10))
+    assert all(rows[i] > -2.4 for i in range(60, 120, 10))
+
+
 def test_fingerprints_follow_likeness_and_prefix_hashes_find_extensions():
     text, other = " ".join(sentence(1, 400)), " ".join(sentence(2, 400, 90_000))
     edited = text[:len(text) * 3 // 4] + other[:len(text) // 4]
