@@ -112,7 +112,8 @@ def _context_words(text: Column, span: Column) -> Column:
 def disclosing_words(docs: DataFrame, text: str = "text") -> DataFrame:
     """(text_key, terms): the words of each text that disclose a value beside them.
 
-    Copies of a context count once.  Word counts cover the whole corpus.
+    Copies of a context count once.  A word counts once for each different text of
+    the whole corpus that holds it.
     """
     content = F.coalesce(F.col(text), F.lit(""))
     values = (docs.select(content.alias("text")).select("text", F.explode(value_spans(F.col("text"))).alias("v"))
@@ -121,11 +122,16 @@ def disclosing_words(docs: DataFrame, text: str = "text") -> DataFrame:
     beside = stage_table(values.select("text_key", "value", F.xxhash64("words.value").alias("context"),
                                        F.explode("words").alias("word"))
                          .withColumn("term", F.lower("word.value")).distinct(), "contexts")
-    together = (beside.select("value", "term", "context").distinct().groupBy("value", "term")
-                .agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= MIN_CONTEXTS))
+    together = (beside.groupBy("value", "term")
+                .agg(F.count_distinct("context").alias("n_contexts"), F.count_distinct("text_key").alias("n_texts"))
+                .where(F.col("n_contexts") >= MIN_CONTEXTS)
+                .select("value", "term", F.least("n_contexts", "n_texts").alias("n_both")))
     of_value = beside.select("value", "context").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("n_value"))
-    of_term = stage_table(docs.select(F.explode(F.regexp_extract_all(content, F.lit(WORD), F.lit(0))).alias("word"))
-                          .groupBy(F.lower("word").alias("term")).agg(F.count(F.lit(1)).alias("n_term")), "words")
+    texts = docs.select(content.alias("text")).withColumn("text_key", F.xxhash64("text"))
+    of_term = stage_table(texts.dropDuplicates(["text_key"])
+                          .select(F.explode(F.array_distinct(F.regexp_extract_all(
+                              F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
+                          .groupBy("term").agg(F.count(F.lit(1)).alias("n_term")), "words")
     total = of_term.agg(F.sum("n_term")).first()[0] or 1
     information = -F.log(F.col("n_value") / total)
     mutual = F.log(F.col("n_both") * F.lit(float(total)) / (F.col("n_value") * F.col("n_term")))

@@ -170,6 +170,14 @@ def test_a_word_that_only_stands_beside_one_value_is_removed(spark):
     assert all("<term>" in t and "Zorblax" not in t for t in clean[:5]) and clean[5:] == texts[5:]
 
 
+def test_disclosing_words_are_found_in_copied_texts(spark):
+    # A made-up name and address, in texts that are each stored 100 times.
+    texts = [f"{' '.join(letters(sentence(i, 9)))} Zorblax wrote from z@example.org today" for i in range(5)]
+    other = [" ".join(letters(sentence(i, 60))) for i in range(100, 160)]
+    clean = [r.text for r in remove_personal_data(frame(spark, texts * 100 + other)).orderBy("doc_id").collect()]
+    assert all("<term>" in t and "Zorblax" not in t for t in clean[:500]) and clean[500:] == other
+
+
 def test_toxic_documents_are_dropped_and_clean_ones_stay(spark):
     made = random.Random(1)
     texts, labels = [], []
