@@ -4,7 +4,8 @@ Addresses and numbers are found by pattern.  A corpus also reveals them
 indirectly: a rare name that stands beside one e-mail address, again and again,
 tells who it belongs to.  So the words around every found value are counted.  A
 word discloses a value when their pointwise mutual information reaches a share
-of the value's own information content; such words are removed as well.
+of the value's own information content; such words are removed as well, wherever
+they stand in a text that holds the value.
 
 Everything here is built from DataFrame functions.  Positions count code points
 from 0, end exclusive.  A null text counts as empty.
@@ -66,12 +67,14 @@ KINDS: list[tuple[str, str, Callable[[Column], Column]]] = [
 ]
 
 
-def pattern_spans(text: Column, pattern: str, kind: str) -> Column:
+def pattern_spans(text: Column, pattern: str | Column, kind: str) -> Column:
     """Leftmost non-overlapping matches of a pattern, with their positions.
 
     Splitting at the pattern gives what lies between the matches, and the
     lengths of both give the positions.
     """
+    pattern = F.lit(pattern)
+
     def place(matches: Column) -> Column:
         steps = F.zip_with(F.split(text, pattern, -1), matches,
                            lambda gap, m: F.length(gap) + F.coalesce(F.length(m), F.lit(0)))
@@ -81,7 +84,7 @@ def pattern_spans(text: Column, pattern: str, kind: str) -> Column:
             F.lit(kind).alias("kind"), (e["end"] - F.length(e["value"])).alias("start"),
             e["end"].alias("end"), e["value"].alias("value")))
 
-    return bind(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+    return bind(F.regexp_extract_all(text, pattern, F.lit(0)),
                  lambda m: F.when(F.size(m) > 0, place(m)).otherwise(F.array().cast(SPAN)))
 
 
@@ -110,24 +113,25 @@ def _context_words(text: Column, span: Column) -> Column:
 
 
 def disclosing_words(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(text_key, terms): the words of each text that disclose a value beside them.
+    """(text_key, terms): the words, as found, that disclose a value which the text holds.
 
     Copies of a context count once.  A word counts once for each different text of
     the whole corpus that holds it.
     """
     content = F.coalesce(F.col(text), F.lit(""))
-    values = (docs.select(content.alias("text")).select("text", F.explode(value_spans(F.col("text"))).alias("v"))
-              .select(F.xxhash64("text").alias("text_key"), F.col("v.value").alias("value"),
-                      _context_words(F.col("text"), F.col("v")).alias("words")))
-    beside = stage_table(values.select("text_key", "value", F.xxhash64("words.value").alias("context"),
-                                       F.explode("words").alias("word"))
-                         .withColumn("term", F.lower("word.value")).distinct(), "contexts")
+    texts = docs.select(content.alias("text")).withColumn("text_key", F.xxhash64("text"))
+    values = (texts.select("text_key", "text", F.explode(value_spans(F.col("text"))).alias("v"))
+              .select("text_key", F.col("v.value").alias("value"),
+                      _context_words(F.col("text"), F.col("v"))["value"].alias("words")))
+    held = stage_table(values.select("text_key", "value", F.xxhash64("words").alias("context"),
+                                     F.explode_outer("words").alias("word"))
+                       .withColumn("term", F.lower("word")).distinct(), "contexts")
+    beside = held.where(F.col("term").isNotNull())
     together = (beside.groupBy("value", "term")
                 .agg(F.count_distinct("context").alias("n_contexts"), F.count_distinct("text_key").alias("n_texts"))
                 .where(F.col("n_contexts") >= MIN_CONTEXTS)
                 .select("value", "term", F.least("n_contexts", "n_texts").alias("n_both")))
     of_value = beside.select("value", "context").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("n_value"))
-    texts = docs.select(content.alias("text")).withColumn("text_key", F.xxhash64("text"))
     of_term = stage_table(texts.dropDuplicates(["text_key"])
                           .select(F.explode(F.array_distinct(F.regexp_extract_all(
                               F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
@@ -137,8 +141,9 @@ def disclosing_words(docs: DataFrame, text: str = "text") -> DataFrame:
     mutual = F.log(F.col("n_both") * F.lit(float(total)) / (F.col("n_value") * F.col("n_term")))
     disclosing = (together.join(of_value, "value").join(of_term, "term")
                   .where(mutual >= DISCLOSURE * information).select("value", "term"))
-    return (beside.join(disclosing, ["value", "term"]).groupBy("text_key")
-            .agg(F.sort_array(F.collect_set("word")).alias("terms")))
+    of_value = beside.join(disclosing, ["value", "term"]).groupBy("value").agg(F.collect_set("word").alias("words"))
+    return (held.select("text_key", "value").distinct().join(of_value, "value").groupBy("text_key")
+            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("words")))).alias("terms")))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", result: str = "personal") -> DataFrame:
@@ -148,10 +153,13 @@ def find_personal_data(docs: DataFrame, text: str = "text", result: str = "perso
     Equal texts get equal spans.
     """
     terms = stage_table(disclosing_words(docs, text), "terms").withColumnRenamed("text_key", "_text_key")
-    return (docs.withColumn(result, value_spans(F.col(text)))
-            .withColumn("_text_key", F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
+    # The terms are letters only; (?iu) finds them in any case.
+    any_term = F.concat(F.lit(r"(?iu)(?<![^\s])(?:"), F.array_join("terms", "|"), F.lit(r")(?![^\s.,;:!?])"))
+    return (docs.withColumn("_text_key", F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
             .join(terms, "_text_key", "left")
-            .withColumn(result, F.concat(F.col(result), F.coalesce("terms", F.array().cast(SPAN))))
+            .withColumn(result, F.concat(value_spans(F.col(text)), F.when(
+                F.col("terms").isNotNull(), pattern_spans(F.col(text), any_term, "term"))
+                .otherwise(F.array().cast(SPAN))))
             .select(*[F.col(c) for c in dict.fromkeys([*docs.columns, result])]))
 
 

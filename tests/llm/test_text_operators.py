@@ -178,6 +178,15 @@ def test_disclosing_words_are_found_in_copied_texts(spark):
     assert all("<term>" in t and "Zorblax" not in t for t in clean[:500]) and clean[500:] == other
 
 
+def test_disclosing_words_are_found_far_from_the_value(spark):
+    # A made-up name and address, and the name again far from the address.
+    texts = [f"{' '.join(letters(sentence(i, 9)))} Zorblax wrote from z@example.org today "
+             f"{' '.join(letters(sentence(50 + i, 40)))} ZORBLAX, again" for i in range(5)]
+    other = [" ".join(letters(sentence(i, 60))) for i in range(100, 160)]
+    clean = [r.text for r in remove_personal_data(frame(spark, texts + other)).orderBy("doc_id").collect()]
+    assert all(t.count("<term>") >= 2 and "zorblax" not in t.lower() for t in clean[:5]) and clean[5:] == other
+
+
 def test_toxic_documents_are_dropped_and_clean_ones_stay(spark):
     made = random.Random(1)
     texts, labels = [], []
