@@ -6,13 +6,16 @@ copied window meets its template's in every band; one with a changed word does i
 at least one of the BANDS with a chance of 1 - (1 - J) ** BANDS, J being the
 Jaccard similarity of the windows.  As every position starts a window, a notice
 has many chances.  Each meeting is then verified: the words around it must hold
-most of the template's word pairs exactly.
+most of the template's word pairs exactly.  A template shorter than a window is one
+window of its own length and must stand in the text as it is.
 
 Everything here is built from DataFrame functions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +42,14 @@ TEMPLATES: dict[str, str] = {
     "CC-BY-NC": "Licensed under CC BY-NC",
     "CC-BY-SA": "Licensed under CC BY-SA",
     "CC0": "dedicated to the public domain under CC0",
+    "AGPL": "licensed under the GNU Affero General Public License",
+    "Apache-text": "you may not use this file except in compliance with the License. You may obtain a copy of the"
+                   " License at",
+    "ISC-text": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
+                " hereby granted, provided that the above copyright notice and this permission notice appear in all"
+                " copies",
+    "Unlicense": "This is free and unencumbered software released into the public domain",
+    "all-rights-reserved": "All rights reserved",
 }
 
 
@@ -63,7 +74,7 @@ def find_licenses(docs: DataFrame, text: str = "text", templates: dict[str, str]
 
     A notice counts when at least CONTAINMENT of its word pairs stand together.
     All rows and columns stay; a column named like ``result`` is replaced.
-    Null and short texts have no license.  Templates need WINDOW + 1 words.
+    Null and short texts have no license.  Templates need two words.
     """
     known = templates or TEMPLATES
     rows = (docs.sparkSession.createDataFrame(list(known.items()), "name string, notice string")
@@ -83,7 +94,23 @@ def find_licenses(docs: DataFrame, text: str = "text", templates: dict[str, str]
             pairs, F.greatest(at - len(notice) + 1, F.lit(1)), 2 * len(notice) + WINDOW))) >= CONTAINMENT * size)
         return F.when(near, F.lit(name))
 
+    def stands(pairs: Column, name: str, notice: list[int]) -> Column:
+        """The name, if the template's pairs follow each other in the text."""
+        def here(pair: Column, i: Column) -> Column:
+            return reduce(Column.__and__, [F.get(pairs, i + k) == h for k, h in enumerate(notice[1:], 1)],
+                          pair == notice[0])
+
+        return F.when(F.array_contains(pairs, F.lit(notice[0]))
+                      & F.array_contains(F.transform(pairs, lambda p, i: F.coalesce(here(p, i), F.lit(False))), True),
+                      F.lit(name))
+
+    short = [r for r in rows if len(r["pairs"]) < WINDOW]
+
     def names(pairs: Column) -> Column:
+        whole = F.array_compact(F.array(*[stands(pairs, r["name"], r["pairs"]) for r in short]).cast("array<string>"))
+        return F.array_sort(F.concat(copied(pairs), whole))
+
+    def copied(pairs: Column) -> Column:
         def met(band: int) -> Column:
             def places(least: Column) -> Column:
                 return bind(F.array_intersect(least, of_band[band]), lambda shared: F.when(
@@ -94,8 +121,8 @@ def find_licenses(docs: DataFrame, text: str = "text", templates: dict[str, str]
             return bind(_band(pairs, band), places)
 
         return bind(F.array_distinct(F.concat(*[met(b) for b in range(BANDS)])), lambda meetings: F.when(
-            F.size(meetings) > 0, F.array_sort(F.array_compact(F.array(
-                *[holds(pairs, meetings, r["name"], r["pairs"]) for r in rows])))
+            F.size(meetings) > 0, F.array_compact(F.array(
+                *[holds(pairs, meetings, r["name"], r["pairs"]) for r in rows if r not in short]).cast("array<string>"))
         ).otherwise(F.array().cast("array<string>")))
 
     return docs.withColumn(result, bind(word_pairs(F.col(text)), names))

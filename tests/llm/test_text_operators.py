@@ -272,6 +272,14 @@ def test_license_notices(spark):
     assert found == [["MIT"], ["GPL"], *[[]] * (1 + len(ODD))]
 
 
+def test_notices_shorter_than_a_window(spark):
+    texts = ["Some text. All rights reserved.", "all rights\nRESERVED", "all rights are reserved", "rights reserved all",
+             "Released under the MIT License. All rights reserved.", *ODD]
+    found = [r.licenses for r in find_licenses(frame(spark, texts)).orderBy("doc_id").collect()]
+    own = ["all-rights-reserved"]
+    assert found == [own, own, [], [], ["MIT", *own], *[[]] * len(ODD)]
+
+
 def test_empty_tables(spark, tokenizer):
     empty = frame(spark, ["x"]).limit(0)
     bench = spark.createDataFrame([], "item_id string, text string")
