@@ -6,6 +6,7 @@ DataFrame.  The operators they call live beside this module.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -19,8 +20,11 @@ from cuvee.llm.main_text import extract_main_text
 from cuvee.llm.near_duplicates import near_duplicate_classes
 from cuvee.llm.packing import pack_documents
 from cuvee.llm.personal_data import KINDS, find_personal_data
+from cuvee.llm.source_divergence import compare_sources
+from cuvee.llm.token_counts import token_count
 from cuvee.llm.token_matrices import write_token_matrix
 from cuvee.llm.toxicity import fit_toxicity, score_toxicity
+from cuvee.llm.vector_codes import compress_vectors
 from cuvee.session import ensure_checkpoint_dir
 
 
@@ -107,3 +111,31 @@ def write_token_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/token-matrix-{uuid.uuid4().hex}"
     rows = write_token_matrix(_table(spark, data_dir, "documents"), tokenizer_file(), path)
     return rows.select("row_id", "n_tokens", "docs", "starts", "segment_ends", F.crc32("ids").alias("ids_crc32"))
+
+
+# Longest text, in tokens, that fits a training context.
+CONTEXT_TOKENS = 2048
+
+
+def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context."""
+    docs = _table(spark, data_dir, "documents")
+    counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                          token_count("text", tokenizer_file()).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def compare_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and each source's leading terms."""
+    return compare_sources(_table(spark, data_dir, "documents"))
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and error of every embedding, with the summed error of its label."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    coded, codebooks = compress_vectors(vectors)
+    rows = coded.select("vec_id", "label", "compressed.code", "compressed.error")
+    per_label = rows.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return rows.join(per_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
