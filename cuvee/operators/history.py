@@ -92,3 +92,31 @@ def product_lifecycle(revenue: DataFrame) -> DataFrame:
         F.coalesce(F.sum("total_sales"), F.lit(0)).cast("long").alias("total_units"),
         money_sum("ca_produit").alias("total_revenue"),
     )
+
+
+def revenue_change_drivers(revenue: DataFrame) -> DataFrame:
+    """Each month's change in revenue, split into prices, units, new and lost products.
+
+    A product counts in a month when its units are known.  Old units at the price
+    change plus the change in units at the new price make up the change of a product
+    sold in both months, so the four parts add up exactly before rounding.  Months
+    whose previous calendar month has no such rows are left out.
+    """
+    sold = revenue.where(F.col("total_sales").isNotNull()).select(
+        PERIOD, "product_id", F.col("price").alias("_price"), F.col("total_sales").alias("_units"))
+    months = sold.select(PERIOD).distinct()
+    compared = months.join(months.select(month_shift(PERIOD, 1).alias(PERIOD)), PERIOD, "left_semi")
+    before = sold.select(month_shift(PERIOD, 1).alias(PERIOD), "product_id",
+                         F.col("_price").alias("_old_price"), F.col("_units").alias("_old_units"))
+    both = (sold.join(before, [PERIOD, "product_id"], "full")
+            .join(F.broadcast(compared), PERIOD, "left_semi"))
+    amount, old_amount = F.col("_price") * F.col("_units"), F.col("_old_price") * F.col("_old_units")
+    parts = {
+        "revenue_change": F.coalesce(amount, F.lit(0.0)) - F.coalesce(old_amount, F.lit(0.0)),
+        "price_effect": (F.col("_price") - F.col("_old_price")) * F.col("_old_units"),
+        "volume_effect": F.col("_price") * (F.col("_units") - F.col("_old_units")),
+        "new_products": F.when(F.col("_old_units").isNull(), amount),
+        "lost_products": F.when(F.col("_units").isNull(), F.lit(0.0) - old_amount),
+    }
+    return both.groupBy(PERIOD).agg(
+        *[F.coalesce(F.round(F.sum(part), 2), F.lit(0.0)).alias(name) for name, part in parts.items()])

@@ -20,9 +20,11 @@ from cuvee.operators import (
     clusters,
     forecast,
     history,
+    link_repair,
     profiles,
     quarantine,
     reconcile,
+    restatement,
     segmentation,
 )
 from cuvee.operators.checks import GateFailure
@@ -359,6 +361,39 @@ def product_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.product_lifecycle(_staged_plan(spark, data_dir).revenue)
 
 
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue by prices, units sold, new and lost products."""
+    return history.revenue_change_drivers(_staged_plan(spark, data_dir).revenue)
+
+
+def repair_link_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that their last known web id brings back, where a link sheet lacks it.
+
+    Each month's completed link sheet is written to the job's ``link_sheets`` folder.
+    """
+    plan = _staged_plan(spark, data_dir)
+    recovered = stage_table(
+        link_repair.recovered_products(plan.clean_erp, plan.clean_link, plan.clean_web, plan.joined), "recovered")
+    months = [r[PERIOD] for r in plan.periods.collect()]
+    write_months(link_repair.completed_links(plan.clean_link, recovered),
+                 f"{work_dir(spark, data_dir, 'repair_link_sheets')}/link_sheets", months)
+    return recovered
+
+
+def restate_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose revenue or segment changed through files landed after the month's run.
+
+    Only months with a late file are computed.
+    """
+    exports = read_exports(spark, data_dir)
+    late = F.col("arrived_at") > profiles.scheduled_run()
+    months = [r[PERIOD] for r in exports.files.where(late).select(PERIOD).distinct().collect()]
+    final = exports.restrict_to_periods(months)
+    run = final.restrict_to_files(final.files.where(~late))
+    views = [MonthlyClose(view, stage_joined=True).segmented for view in (run, final)]
+    return restatement.compare_views(*views, names=("run", "final"), only_before="removed", only_after="added")
+
+
 # Runs that write outputs.  Each writes under the session's work folder for
 # this input folder, so reruns replace their own earlier outputs.
 
