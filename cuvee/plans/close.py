@@ -88,13 +88,17 @@ def close_months(exports: Exports, outputs_at: CloseOutputs, blocking: bool = Fa
     # The gate table has one row per month and check: bounded, so one file.
     # repartition (not coalesce) keeps the checks' own stages parallel.
     gates = stage_table(staged.blocking_checks().repartition(1), "gates")
-    write_months(gates, outputs_at.path("gates"))
     failed = sorted(r[PERIOD] for r in gates.where(~F.col("passed")).select(PERIOD).distinct().collect())
+    complete = {r[PERIOD] for r in staged.complete_periods.collect()}
+    published = sorted(complete - set(failed))
+    keep = F.col(PERIOD).isin(published)
+    rows = staged.segmented.where(keep)
+    # A month that its report can't hold stops the close here, before any output changes.
+    outputs.check_report_sizes(rows)
+    write_months(gates, outputs_at.path("gates"))
     if blocking and failed:
         area.release("clean_erp", "clean_link", "clean_web", "joined", "segmented")
         enforce(gates, blocking=True)
-    complete = {r[PERIOD] for r in staged.complete_periods.collect()}
-    published = sorted(complete - set(failed))
     # One row per month closed here, replaced on rerun: readers of the
     # month-partitioned outputs use it to know which months currently stand.
     status = [(m, m in published) for m in sorted(complete | set(failed))]
@@ -103,8 +107,6 @@ def close_months(exports: Exports, outputs_at: CloseOutputs, blocking: bool = Fa
     # Outputs that a month closed here no longer has are emptied.
     closed = [m for m, _ in status]
 
-    keep = F.col(PERIOD).isin(published)
-    rows = staged.segmented.where(keep)
     writes = []
     if closed:
         for name, df in (("clean/erp", staged.clean_erp), ("clean/link", staged.clean_link),
@@ -115,6 +117,8 @@ def close_months(exports: Exports, outputs_at: CloseOutputs, blocking: bool = Fa
             outputs.number_extract_lines(rows), outputs_at.path("extracts"), closed))
         writes.append(lambda: outputs.write_report_workbooks(
             rows.drop("z_score", "segment"), outputs_at.path("reports")).collect())
+        writes.append(lambda: outputs.withdraw_reports(
+            staged.spark, outputs_at.path("reports"), set(closed) - set(published)))
     publishing = bool(closed) or not replace_months_only
     if publishing:
         # A whole-table replacement with no passing month leaves empty tables.

@@ -29,16 +29,15 @@ from cuvee.operators import (
 )
 from cuvee.operators.checks import GateFailure
 from cuvee.operators.cleaning import blank_row
-from cuvee.plans import landing, outputs, round_trip
+from cuvee.plans import landing, outputs, round_trip, store
 from cuvee.plans.close import CloseOutputs, check_publication, close_month, close_months, latest_complete_month
 from cuvee.plans.monthly import MonthlyClose
-from cuvee.schemas import PERIOD, PUBLISHED_SCHEMA, SOURCE_ORDER
+from cuvee.schemas import PERIOD, SOURCE_ORDER
 from cuvee.session import materialize, run_together, stage_table, work_dir
 from cuvee.sources.exports import read_exports
-from cuvee.sources.months import path_exists, write_months
-from cuvee.sources.tables import CatalogTarget, read_published
+from cuvee.sources.months import path_exists, write_months, written_months
+from cuvee.sources.tables import CatalogTarget
 
-PUBLISHED_COLUMNS = [f.name for f in PUBLISHED_SCHEMA.fields]
 # Identifiers that look like numbers or dates but are text.
 TEXT_KEYS = ("period", "sku", "id_web")
 
@@ -422,13 +421,7 @@ def publish_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three result tables of the published months; rows as stored."""
     outs = _outputs(spark, data_dir, "publish_result_tables")
     close_months(read_exports(spark, data_dir), outs)
-    return _published_rows(spark, outs, [outputs.REVENUE_TABLE, outputs.PREMIUM_TABLE, outputs.ORDINARY_TABLE])
-
-
-def _published_rows(spark: SparkSession, outs: CloseOutputs, names: list[str]) -> DataFrame:
-    stored = [read_published(spark, outs.published, n).select(F.lit(n).alias("table_name"), *PUBLISHED_COLUMNS)
-              for n in names]
-    return checks.union_all(stored)
+    return store.published_rows(spark, outs.published)
 
 
 def verify_published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -452,7 +445,7 @@ def write_segment_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = _staged_plan(spark, data_dir)
     dest = work_dir(spark, data_dir, "write_segment_extracts")
     lines = stage_table(outputs.number_extract_lines(plan.segmented), "lines")
-    outputs.write_segment_extracts(lines, dest)
+    outputs.write_segment_extracts(lines, dest, written_months(spark, dest))
     written = outputs.read_segment_extracts(spark, dest)
     return written.join(lines.select(PERIOD, "segment", "product_id", "line"),
                         [PERIOD, "segment", "product_id"]).select(
@@ -463,8 +456,8 @@ def write_report_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one revenue workbook per month; detail rows and total as read back."""
     plan = _staged_plan(spark, data_dir)
     dest = work_dir(spark, data_dir, "write_report_workbooks")
-    outputs.write_report_workbooks(plan.revenue, dest).collect()
-    return outputs.read_report_workbooks(spark, dest)
+    written = outputs.write_report_workbooks(plan.revenue, dest).collect()
+    return outputs.read_report_workbooks(spark, dest, [r[PERIOD] for r in written])
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from cuvee.schemas import PERIOD, REVENUE_COLUMNS, SEGMENT_COLUMNS
 from cuvee.session import qualified
 from cuvee.sources import workbooks
 from cuvee.sources.csv import read_csv_typed, write_csv
-from cuvee.sources.months import path_exists
+from cuvee.sources.months import path_exists, written_months
 from cuvee.sources.tables import conform
 
 EXTRACT_COLUMNS = SEGMENT_COLUMNS
@@ -103,6 +103,16 @@ def _report_writer(dest: str, numeric: list[bool]):
 REPORT_SCHEMA = "period string, path string, product_rows long, chiffre_affaires_total double"
 
 
+def check_report_sizes(revenue: DataFrame) -> None:
+    """Raise ``SheetTooLarge``, naming the months, where a revenue sheet can't hold its rows."""
+    sizes = revenue.groupBy(PERIOD).agg(F.count(F.lit(1)).alias("n"))
+    too_big = sizes.where(F.col("n") > workbooks.SHEET_ROW_LIMIT - 1).collect()
+    if too_big:
+        months = ", ".join(f"{r[PERIOD]} ({r['n']} rows)" for r in too_big)
+        raise workbooks.SheetTooLarge(
+            f"a revenue sheet holds at most {workbooks.SHEET_ROW_LIMIT - 1} rows; too many in {months}")
+
+
 def write_report_workbooks(revenue: DataFrame, dest: str) -> DataFrame:
     """One revenue workbook per month: a per-product sheet and a total sheet.
 
@@ -111,12 +121,7 @@ def write_report_workbooks(revenue: DataFrame, dest: str) -> DataFrame:
     anything is written.  The total is the exact decimal sum computed by Spark.
     Returns one row per workbook written.
     """
-    sizes = revenue.groupBy(PERIOD).agg(F.count(F.lit(1)).alias("n"))
-    too_big = sizes.where(F.col("n") > workbooks.SHEET_ROW_LIMIT - 1).collect()
-    if too_big:
-        months = ", ".join(f"{r[PERIOD]} ({r['n']} rows)" for r in too_big)
-        raise workbooks.SheetTooLarge(
-            f"a revenue sheet holds at most {workbooks.SHEET_ROW_LIMIT - 1} rows; too many in {months}")
+    check_report_sizes(revenue)
     totals = total_revenue(revenue)
     dest = qualified(revenue.sparkSession, dest)
     numeric = workbooks.numeric_columns(revenue.schema, REVENUE_COLUMNS)
@@ -126,6 +131,15 @@ def write_report_workbooks(revenue: DataFrame, dest: str) -> DataFrame:
     return written
 
 
+def withdraw_reports(spark: SparkSession, dest: str, months: Collection[str]) -> None:
+    """Replace the workbooks that these months have by ones without products."""
+    sheets = [(DETAIL_SHEET, workbooks.sheet_xml(list(REVENUE_COLUMNS), [])),
+              (TOTAL_SHEET, workbooks.sheet_xml(["chiffre_affaires_total"], [[workbooks.Number("0.0")]]))]
+    for month in sorted(set(months) & set(written_months(spark, dest))):
+        workbooks.write_bytes(f"{qualified(spark, dest).rstrip('/')}/{PERIOD}={month}/{REPORT_FILE}",
+                              workbooks.encode_workbook(sheets))
+
+
 def _report_reader(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
@@ -137,10 +151,16 @@ def _report_reader(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["path", "product_rows", "chiffre_affaires_total"])
 
 
-def read_report_workbooks(spark: SparkSession, dest: str) -> DataFrame:
-    """Per written workbook: its month, detail rows and the total sheet's value."""
+def read_report_workbooks(spark: SparkSession, dest: str, months: Collection[str] | None = None) -> DataFrame:
+    """Per written workbook: its month, detail rows and the total sheet's value.
+
+    With ``months`` only their workbooks are read, not those of an earlier run.
+    """
+    if months is not None and not months:
+        return spark.createDataFrame([], f"{PERIOD} string, product_rows long, chiffre_affaires_total double")
+    paths = [dest] if months is None else [f"{dest.rstrip('/')}/{PERIOD}={m}/{REPORT_FILE}" for m in sorted(months)]
     files = (spark.read.format("binaryFile").option("pathGlobFilter", REPORT_FILE)
-             .option("recursiveFileLookup", "true").load(dest).select("path", "content"))
+             .option("recursiveFileLookup", "true").load(paths).select("path", "content"))
     read = files.mapInPandas(_report_reader, "path string, product_rows long, chiffre_affaires_total double")
     return read.select(
         F.regexp_extract("path", rf"{PERIOD}=([0-9]{{4}}-[0-9]{{2}})", 1).alias(PERIOD),

@@ -18,6 +18,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
 
+def written_months(spark: SparkSession, path: str) -> list[str]:
+    """The months that a month-partitioned output has a folder for."""
+    if not path_exists(spark, path):
+        return []
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    listed = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(place)
+    names = [status.getPath().getName() for status in listed]
+    return sorted(n.removeprefix(f"{PERIOD}=") for n in names if n.startswith(f"{PERIOD}="))
+
+
 def write_months(df: DataFrame, path: str, months: Iterable[str] = ()) -> None:
     """Replace the months that ``df`` has rows of, and empty the others of ``months``.
 
