@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cuvee.functions import null_safe_differs, parse_decimal_text
 from cuvee.operators.dedup import top_per_key
-from cuvee.operators.revenue import MONEY, line_amount, money_sum
+from cuvee.operators.revenue import MONEY, MONEY, line_amount, money_sum
 from cuvee.schemas import PERIOD, REVENUE_COLUMNS
 
 # Web list prices within half a cent of the ERP price count as equal.
@@ -90,3 +90,27 @@ def approx_price_quantiles(revenue: DataFrame, accuracy: int = QUANTILE_ACCURACY
     q = F.percentile_approx("price", [0.5, 0.9, 0.99], accuracy)
     return revenue.groupBy(PERIOD).agg(q.alias("_q")).select(
         PERIOD, F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+
+
+def dashboard_summary(segmented: DataFrame) -> DataFrame:
+    """Products, units and revenue per month, quarter, year and overall, by segment and in total.
+
+    A product counts once per bucket, however many of its months sold it.  Rows are
+    first summed per bucket, segment and product, which keeps the overall bucket from
+    landing in one task.
+    """
+    year, quarter = F.substring(PERIOD, 1, 4), F.ceil(F.substring(PERIOD, 6, 2).cast("int") / 3).cast("string")
+    buckets = {"month": F.col(PERIOD), "quarter": F.concat(year, F.lit("-Q"), quarter), "year": year, "all": F.lit("all")}
+    spans = F.explode(F.array(*[F.struct(F.lit(grain).alias("grain"), bucket.alias("bucket"))
+                                for grain, bucket in buckets.items()])).alias("_span")
+    months = segmented.select(PERIOD).distinct().select(spans).groupBy("_span").agg(
+        F.count(F.lit(1)).alias("published_months"))
+    rows = segmented.select(spans, F.array("segment", F.lit("all")).alias("_segments"), "product_id", "total_sales",
+                            F.col("ca_produit").cast(MONEY).alias("_amount"))
+    products = rows.withColumn("segment", F.explode("_segments")).groupBy("_span", "segment", "product_id").agg(
+        F.sum("total_sales").alias("_units"), F.sum("_amount").alias("_amount"))
+    totals = products.where(F.col("segment").isNotNull()).groupBy("_span", "segment").agg(
+        F.count(F.lit(1)).alias("products"), F.coalesce(F.sum("_units"), F.lit(0)).alias("units"),
+        F.coalesce(F.sum("_amount").cast("double"), F.lit(0.0)).alias("revenue"))
+    return totals.join(months, "_span").select(
+        "_span.grain", "_span.bucket", "segment", "published_months", "products", "units", "revenue")

@@ -7,6 +7,8 @@ rows as there are months.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,6 +96,57 @@ def product_lifecycle(revenue: DataFrame) -> DataFrame:
     )
 
 
+def product_versions(joined: DataFrame, latest: str | None) -> DataFrame:
+    """Each product's web id, name and price, and the months in which they stood together.
+
+    ``latest`` is the last month of all; versions that reach it are current.  A version is a longest run of consecutive calendar months with equal values; a month
+    without the product ends it.  Months are numbered, so that a run's month minus
+    the product's row number in it stays the same.
+    """
+    values = ["sku", "nom_produit", "price"]
+    months = F.substring(PERIOD, 1, 4).cast("int") * 12 + F.substring(PERIOD, 6, 2).cast("int")
+    same = Window.partitionBy("product_id", *values).orderBy(PERIOD)
+    runs = joined.select("product_id", PERIOD, *values).withColumn("_run", months - F.row_number().over(same))
+    versions = runs.groupBy("product_id", *values, "_run").agg(
+        F.min(PERIOD).alias("valid_from"), F.max(PERIOD).alias("valid_to"))
+    number = F.row_number().over(Window.partitionBy("product_id").orderBy("valid_from"))
+    return versions.select("product_id", number.alias("version"), "valid_from", "valid_to", *values,
+                           (F.col("valid_to") == F.lit(latest)).alias("is_current"))
+
+
+def _largest_gap(rows: DataFrame, value: str, name: str, months: Sequence[str]) -> DataFrame:
+    """Per month, the largest difference between its share of rows up to any value and that of earlier months.
+
+    Rows are counted per value and month first; a running count over the values then
+    gives both shares.  Each month is compared at every value that it or an earlier month
+    has, so the table has at most distinct values times months rows.
+    """
+    counts = rows.where(F.col(value).isNotNull()).groupBy(PERIOD, F.col(value).alias("_value")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    later = F.filter(F.array(*map(F.lit, months)).cast("array<string>"), lambda m: m >= F.col(PERIOD))
+    seen = counts.withColumn("_month", F.explode(later)).groupBy("_month", "_value").agg(
+        F.sum(F.when(F.col(PERIOD) == F.col("_month"), F.col("_n")).otherwise(0)).alias("_now"),
+        F.sum(F.when(F.col(PERIOD) < F.col("_month"), F.col("_n")).otherwise(0)).alias("_before"))
+    upto = Window.partitionBy("_month").orderBy("_value")
+    sizes = seen.groupBy("_month").agg(F.sum("_now").alias("_all_now"), F.sum("_before").alias("_all_before"))
+    shares = seen.select("_month", F.sum("_now").over(upto).alias("_now"), F.sum("_before").over(upto).alias("_before"))
+    gap = F.abs(F.col("_now") / F.col("_all_now") - F.col("_before") / F.col("_all_before"))
+    return (shares.join(F.broadcast(sizes), "_month").where("_all_now > 0 and _all_before > 0")
+            .groupBy(F.col("_month").alias(PERIOD)).agg(F.max(gap).alias(name)))
+
+
+def exceptional_months(revenue: DataFrame) -> DataFrame:
+    """How far each month's prices and units stray from those of all earlier months, from 0 to 1."""
+    sizes = revenue.groupBy(PERIOD).agg(F.count(F.lit(1)).alias("month_rows"))
+    earlier = Window.orderBy(PERIOD).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per month.
+    months = sizes.withColumn("history_rows", F.sum("month_rows").over(earlier)).where(F.col("history_rows").isNotNull())
+    named = [r[PERIOD] for r in sizes.select(PERIOD).collect()]
+    return (months.join(_largest_gap(revenue, "price", "price_gap", named), PERIOD, "left")
+            .join(_largest_gap(revenue, "total_sales", "units_gap", named), PERIOD, "left")
+            .select(PERIOD, "month_rows", "history_rows", "price_gap", "units_gap"))
+
+
 def revenue_change_drivers(revenue: DataFrame) -> DataFrame:
     """Each month's change in revenue, split into prices, units, new and lost products.
 

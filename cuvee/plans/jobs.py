@@ -29,7 +29,7 @@ from cuvee.operators import (
 )
 from cuvee.operators.checks import GateFailure
 from cuvee.operators.cleaning import blank_row
-from cuvee.plans import landing, outputs, round_trip, store
+from cuvee.plans import colocated, landing, outputs, round_trip, store
 from cuvee.plans.close import CloseOutputs, check_publication, close_month, close_months, latest_complete_month
 from cuvee.plans.monthly import MonthlyClose
 from cuvee.schemas import PERIOD, SOURCE_ORDER
@@ -393,13 +393,62 @@ def restate_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatement.compare_views(*views, names=("run", "final"), only_before="removed", only_after="added")
 
 
+def compare_link_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose revenue or segment would change under one-to-one links."""
+    plan = _plan(spark, data_dir)
+    shared = {"clean_erp": stage_table(plan.clean_erp, "clean_erp"),
+              "clean_web": stage_table(plan.clean_web.select(PERIOD, "sku", "post_title", "total_sales"), "clean_web")}
+    views = [MonthlyClose(plan.exports, strict_links=strict, stage_joined=True).with_stages(**shared).segmented
+             for strict in (False, True)]
+    return restatement.compare_views(*views, names=("current", "strict"), only_before="lost", only_after="gained")
+
+
+def find_exceptional_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's prices and units stray from those of all earlier months."""
+    return history.exceptional_months(_staged_plan(spark, data_dir).revenue)
+
+
+def _written_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def build_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's web id, name and price over time, written as a table."""
+    joined = _staged_plan(spark, data_dir).joined
+    latest = joined.agg(F.max(PERIOD)).first()[0]
+    return _written_table(history.product_versions(joined, latest),
+                          f"{work_dir(spark, data_dir, 'build_product_history')}/product_history")
+
+
+def build_dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales dashboard's summary of all published months, written as a table."""
+    rows = stage_table(_staged_plan(spark, data_dir).published(), "published")
+    return _written_table(analytics.dashboard_summary(rows),
+                          f"{work_dir(spark, data_dir, 'build_dashboard_summary')}/dashboard_summary")
+
+
 # Runs that write outputs.  Each writes under the session's work folder for
 # this input folder, so reruns replace their own earlier outputs.
 
+def _database(root: str) -> str:
+    """A catalog database of the input folder that a job's output folder belongs to."""
+    return "cuvee_" + re.sub(r"[^0-9a-zA-Z]", "_", root.rsplit("/", 2)[-2]).lower()
+
+
 def _outputs(spark: SparkSession, data_dir: str, job: str) -> CloseOutputs:
     root = work_dir(spark, data_dir, job)
-    database = "cuvee_" + re.sub(r"[^0-9a-zA-Z]", "_", root.rsplit("/", 2)[-2]).lower()
-    return CloseOutputs(root, CatalogTarget(database, f"{root}/published"))
+    return CloseOutputs(root, CatalogTarget(_database(root), f"{root}/published"))
+
+
+def join_colocated_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean tables in buckets by join key, and join them without a shuffle."""
+    root = work_dir(spark, data_dir, "join_colocated_products")
+    database = f"{_database(root)}_colocated"
+    colocated.write_colocated(_plan(spark, data_dir), database, root,
+                              int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return colocated.join_colocated(spark, database)
 
 
 def close_all_months(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -236,6 +236,11 @@ class MonthlyClose:
         """The failed blocking checks: the months listed here are not published."""
         return checks.failures(self.blocking_checks())
 
+    def published(self) -> DataFrame:
+        """The segmented rows of the months that a close publishes."""
+        passing = self.complete_periods.join(self.gate_failures().select(PERIOD), PERIOD, "left_anti")
+        return self.segmented.join(F.broadcast(passing), PERIOD, "left_semi")
+
     def with_stages(self, **stages: DataFrame) -> MonthlyClose:
         """A copy whose named stages (e.g. checkpointed clean tables) are given.
 

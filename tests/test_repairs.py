@@ -9,6 +9,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from cuvee.operators.analytics import dashboard_summary
 from cuvee.operators.audit import audit_table
 from cuvee.operators.history import revenue_change_drivers
 from cuvee.operators.link_repair import carried_links, completed_links, recovered_products
@@ -126,3 +127,37 @@ def test_audit_names_each_kind_of_damage(spark):
                      ("m", 5): ("changed", 1, 5.0, 5.0), ("old", 1): ("stale", 1, None, 1.0),
                      (None, None): ("stale", 1, None, 2.0)}
     assert audit_table(expected.repartition(3), expected).count() == 0
+
+
+def test_dashboard_counts_products_once_per_bucket(spark):
+    made = random.Random(4)
+    rows = [(month, product, made.choice(["premium", "ordinary"]), made.randrange(5), made.randrange(1000) / 100)
+            for month in ("2023-12", "2024-01", "2024-03", "2024-04") for product in range(8) if made.random() < 0.7]
+    got = dashboard_summary(spark.createDataFrame(
+        rows, "period string, product_id long, segment string, total_sales long, ca_produit double"))
+    buckets = {"month": lambda m: m, "quarter": lambda m: f"{m[:4]}-Q{(int(m[5:]) + 2) // 3}", "year": lambda m: m[:4],
+               "all": lambda m: "all"}
+    expected = set()
+    for grain, of in buckets.items():
+        for bucket in {of(r[0]) for r in rows}:
+            here = [r for r in rows if of(r[0]) == bucket]
+            for segment in ("premium", "ordinary", "all"):
+                some = [r for r in here if segment in (r[2], "all")]
+                if some:
+                    expected.add((grain, bucket, segment, len({r[0] for r in here}), len({r[1] for r in some}),
+                                  sum(r[3] for r in some), round(sum(r[4] for r in some), 2)))
+    assert set(map(tuple, got.collect())) == expected
+
+
+def test_dashboard_covers_exactly_the_published_months(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    status = {r["period"] for r in jobs.month_close_status(spark, folder).where("published").collect()}
+    months = jobs.build_dashboard_summary(spark, folder).where("grain = 'month'")
+    assert {r["bucket"] for r in months.collect()} == status
+
+
+def test_colocated_join_equals_the_join_without_a_shuffle(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    joined = jobs.join_colocated_products(spark, folder)
+    assert sorted(joined.collect()) == sorted(jobs.reconcile_products(spark, folder).collect())
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
