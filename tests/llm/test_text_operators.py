@@ -265,6 +265,31 @@ def test_main_text_of_odd_pages(spark):
     assert main_text("<div>" * 300 + "deep") == "deep"
 
 
+def test_main_text_keeps_headlines_and_sections_named_after_other_things(spark):
+    boxes = ("<div class='ad'>Buy {0}</div><article><div class='article-header'><h1>Headline {0}</h1></div><p>Story {0}</p>"
+             "<section class='related-work'><p>Earlier work {0}</p></section><div class='related'>More {0}</div>"
+             "<div id='user-comments'>Nice {0}</div></article>")
+    # A second layout on the same host: its story stands beside a teaser that uses the first one's element.
+    other = ("<form id='page'><main><div class='story'><h1>Title {0}</h1><p>Long text {0} of the story</p></div></main></form>"
+             "<article class='teaser'><p>Teaser</p></article>")
+    pages = spark.createDataFrame(
+        [(i, "https://h.example/", (other if i % 3 == 0 else boxes).format(i)) for i in range(30)], "id int, url string, html string")
+    for row in extract_main_text(pages).collect():
+        if row.id % 3:
+            assert row.main_text == f"Headline {row.id}\n\nStory {row.id}\n\nEarlier work {row.id}"
+        else:
+            assert row.main_text == f"Title {row.id}\n\nLong text {row.id} of the story"
+
+
+def test_text_on_nearly_all_pages_of_a_layout_is_template(spark):
+    page = "<body><div class='x'>Same on all pages</div><div class='x'>{1}</div><h1>Head {0}</h1><p>Text {0}</p></body>"
+    pages = spark.createDataFrame([(i, "http://h.example/", page.format(i, "Half" if i % 2 else f"own {i}"))
+                                   for i in range(40)], "id int, url string, html string")
+    for row in extract_main_text(pages).collect():
+        own = "Half" if row.id % 2 else f"own {row.id}"
+        assert row.main_text == f"{own}\n\nHead {row.id}\n\nText {row.id}"
+
+
 def test_license_notices(spark):
     texts = ["é text. Released under the MIT License.\nMore", "licensed under the\nGNU General  Public License, version 3.",
              "a public license to sing", *ODD]
