@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuvee.operators.clusters import connected_components
+from cuvee.operators.dedup import first_per_key
 from cuvee.session import stage_table
 
 # Tokens in at least this many different sets are joined as pairs.
@@ -173,19 +174,8 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
-                           width: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: its id, number of distinct n-grams, and class.
-
-    Two documents are linked when the Jaccard similarity of their sets of
-    ``width``-word n-grams is at least ``percent`` / 100; a class is everything
-    reachable by links, named by its smallest id.  A text with fewer words is
-    one n-gram; null texts and texts without words have none and are classes of
-    their own.  Rows with equal ids are kept apart; a null id names a class only
-    where no other id does.  Other columns of ``docs`` are left out.
-
-    Sets are told apart by 64-bit hashes.
-    """
+def _linked_texts(docs: DataFrame, id_column: str, text: str, width: int, percent: int) -> DataFrame:
+    """(id, text_key, size, component) of every document; texts without words are in no component with others."""
     texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
     heads = stage_table(_sets(texts, width, percent, whole=False), "heads")
     partners = _with_partners(heads, percent).select("text_key")
@@ -218,8 +208,24 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str
     if not more.isEmpty():
         classes = connected_components(links.union(more))
 
-    found = (heads.select("id", "size", "node").join(classes, "node", "left")
-             .withColumn("component", F.coalesce("component", "node")))
+    return (heads.select("id", "text_key", "size", "node").join(classes, "node", "left")
+            .select("id", "text_key", "size", F.coalesce("component", "node").alias("component")))
+
+
+def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
+                           width: int = 5, percent: int = 80) -> DataFrame:
+    """One row per document: its id, number of distinct n-grams, and class.
+
+    Two documents are linked when the Jaccard similarity of their sets of
+    ``width``-word n-grams is at least ``percent`` / 100; a class is everything
+    reachable by links, named by its smallest id.  A text with fewer words is
+    one n-gram; null texts and texts without words have none and are classes of
+    their own.  Rows with equal ids are kept apart; a null id names a class only
+    where no other id does.  Other columns of ``docs`` are left out.
+
+    Sets are told apart by 64-bit hashes.
+    """
+    found = _linked_texts(docs, id_column, text, width, percent)
     names = found.where("size > 0").groupBy("component").agg(F.min("id").alias("first"))
     named = (found.join(names, (found["component"] == names["component"]) & (found["size"] > 0), "left")
              .select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"),
@@ -227,11 +233,25 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str
     return named
 
 
-def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """Keep the document with the smallest id of each class, with all its columns.
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
+                         width: int = 5, percent: int = 80) -> DataFrame:
+    """Keep exactly one row of each class of ``near_duplicate_classes``, with all its columns.
 
-    Documents with a null id, or alone in their class, stay.
+    It is the one with the smallest id; a row with a null id is kept only where no
+    other id is.  An id that stands with several texts loses only those that are
+    duplicates.  Rows whose texts have no words all stay.
     """
-    classes = near_duplicate_classes(docs, id_column=id_column, **options)
-    dropped = classes.where(F.col(id_column) != F.col("component_id")).select(id_column)
-    return docs.join(dropped, id_column, "left_anti").select(*docs.columns)
+    found = _linked_texts(docs, id_column, text, width, percent).where("size > 0")
+    rows = stage_table(found.groupBy("component", "id", "text_key").agg(F.count(F.lit(1)).alias("copies")), "members")
+    order = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")
+    first = rows.groupBy("component").agg(F.min(order).alias("first"))
+    members = rows.join(first, "component").select(
+        F.col("id").alias("_member_id"), F.col("text_key").alias("_member_text"), (F.col("copies") > 1).alias("_repeated"),
+        order.eqNullSafe(F.col("first")).alias("_first"))
+    same = F.col(id_column).eqNullSafe(F.col("_member_id")) & (F.xxhash64(text) == F.col("_member_text"))
+    kept = docs.join(members.where("_repeated or not _first").select("_member_id", "_member_text"), same, "left_anti")
+    repeated = members.where("_repeated and _first").select("_member_id", "_member_text")
+    if repeated.isEmpty():
+        return kept
+    one = first_per_key(docs.join(repeated, same), ["_member_id", "_member_text"], [F.xxhash64(*docs.columns)])
+    return kept.union(one.select(*docs.columns))

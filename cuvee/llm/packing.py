@@ -11,8 +11,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -42,12 +40,12 @@ class WordEncoder:
     """Token ids of whole texts, for tokenizers that split at spaces and drop them.
 
     A word is encoded once and remembered, which changes no id: a space or line
-    break always ends a token.  Text that spells a special token stays text.
+    break always ends a token.  Text that spells a special token is that token.
     """
 
     def __init__(self, definition: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {"": b""}
 
     def _encode(self, words: set[str]) -> dict[str, bytes]:
@@ -62,21 +60,16 @@ class WordEncoder:
         parts = {w: found.groups() if (found := LETTERS_THEN_MARKS.fullmatch(w.lower())) else (w,) for w in new}
         fresh = self._encode({p for ps in parts.values() for p in ps} - known.keys())
         fresh |= {w: b"".join([known[p] if p in known else fresh[p] for p in ps]) for w, ps in parts.items()}
-        found = [np.frombuffer(b"".join([known[w] if w in known else fresh[w] for w in line]), "<u4")
-                 for line in lines]
-        # Frequent words are met early, so a full memory is kept as it is.
-        room = max(0, CACHED_WORDS - len(known))
-        known.update(islice(((w, ids) for w, ids in fresh.items() if len(w) <= CACHED_LENGTH), room))
+        room = CACHED_WORDS - len(known)
+        known.update(fresh)
+        found = [np.frombuffer(b"".join(map(known.__getitem__, line)), "<u4") for line in lines]
+        # Frequent words are met early, so a full memory forgets the new ones.
+        for at, word in enumerate(fresh):
+            if at >= room or len(word) > CACHED_LENGTH:
+                del known[word]
         return found
 
 
-@lru_cache(maxsize=1)
-def shared_encoder(definition: str) -> WordEncoder:
-    """One encoder for all tasks that a worker process runs."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordEncoder(definition)
-
-
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     """Position on the Hilbert curve of each row of whole numbers below 2**bits.
 
@@ -121,7 +114,8 @@ def token_ids(docs: DataFrame, id_column: str, text: str, tokenizer_file: str, e
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = shared_encoder(definition.value)
+        # Each task has its own: a worker process lives on, and other stages need the memory.
+        encoder = WordEncoder(definition.value)
         small = encoder.tokenizer.get_vocab_size() <= 1 << 16
         for batch in batches:
             for at in range(0, len(batch), 256):

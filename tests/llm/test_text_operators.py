@@ -104,12 +104,23 @@ def test_near_duplicate_classes_match_brute_force(spark, width, percent):
         assert {r.doc_id for r in drop_near_duplicates(docs).collect()} == set(root)
 
 
+def test_one_row_of_each_class_stays_whatever_its_id(spark):
+    one, two, three = (" ".join(sentence(seed, 40)) for seed in (1, 2, 3))
+    rows = [(1, one, "a"), (2, one, "b"), (2, two, "c"), (3, three, "d"), (3, three, "d"), (3, three, "e"),
+            (None, one, "f"), (None, None, "g"), (None, None, "g"), (4, "", "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, copies string")
+    kept = sorted(map(tuple, drop_near_duplicates(docs).collect()), key=str)
+    texts = [row[1] for row in kept if row[1]]
+    assert sorted(texts) == sorted([one, two, three])
+    assert (1, one, "a") in kept and (2, two, "c") in kept
+    assert len(kept) == 6
+
+
 def test_packing_and_matrices_hold_every_token_once(spark, tokenizer):
     from tokenizers import Tokenizer
 
     texts = [*ODD, *[" ".join(sentence(i, 50 * i)) for i in range(20)], "It's <|endoftext|> Größe,,, 12"]
     direct = Tokenizer.from_file(tokenizer)
-    direct.encode_special_tokens = True
     wanted = [direct.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
     pieces = pack_documents(frame(spark, texts), tokenizer, sequence_length=256).collect()
     rows = [(p.doc_id, p.start, np.frombuffer(p.ids, "<u4").tolist()) for p in pieces]
