@@ -25,7 +25,8 @@ BANDS = 3
 WINDOW = 3
 CONTAINMENT = 0.8
 
-# Public license notices, without years, holders and version numbers that vary.
+# Public license notices, without years, holders and version numbers that vary.  A name
+# ending in -text is another notice of the same license.
 TEMPLATES: dict[str, str] = {
     "MIT": "Released under the MIT License",
     "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
@@ -34,12 +35,18 @@ TEMPLATES: dict[str, str] = {
     "GPL": "licensed under the GNU General Public License",
     "GPL-text": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
                 " General Public License as published by the Free Software Foundation",
+    "LGPL-text": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as"
+                 " published by the Free Software Foundation",
+    "AGPL-text": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as"
+                 " published by the Free Software Foundation",
     "LGPL": "licensed under the GNU Lesser General Public License",
     "BSD-text": "Redistribution and use in source and binary forms, with or without modification, are permitted"
                 " provided that the following conditions are met",
     "MPL": "subject to the terms of the Mozilla Public License",
     "CC-BY": "licensed under a Creative Commons Attribution",
     "CC-BY-NC": "Licensed under CC BY-NC",
+    "CC-BY-NC-text": "licensed under a Creative Commons Attribution-NonCommercial",
+    "CC-BY-SA-text": "licensed under a Creative Commons Attribution-ShareAlike",
     "CC-BY-SA": "Licensed under CC BY-SA",
     "CC0": "dedicated to the public domain under CC0",
     "AGPL": "licensed under the GNU Affero General Public License",
@@ -52,6 +59,20 @@ TEMPLATES: dict[str, str] = {
     "all-rights-reserved": "All rights reserved",
 }
 
+# Word pairs that tell licenses with similar notices apart: one must stand in the notice.
+TELLING = {
+    "GPL": ["gnu general"],
+    "LGPL": ["gnu lesser"],
+    "AGPL": ["gnu affero"],
+    "CC-BY": ["attribution 1", "attribution 2", "attribution 3", "attribution 4", "attribution license",
+              "attribution international"],
+    "CC-BY-NC": ["by nc", "attribution noncommercial"],
+    "CC-BY-SA": ["by sa", "attribution sharealike"],
+    "MIT": ["mit license", "hereby granted"],
+    "Apache": ["apache license", "in compliance"],
+    "MPL": ["mozilla public"],
+}
+
 
 def word_pairs(text: Column) -> Column:
     """Hash of every two neighbouring words (runs of letters a-z and digits), in lower case."""
@@ -72,7 +93,8 @@ def find_licenses(docs: DataFrame, text: str = "text", templates: dict[str, str]
                   result: str = "licenses") -> DataFrame:
     """Add the sorted names of the licenses whose notice a text holds.
 
-    A notice counts when at least CONTAINMENT of its word pairs stand together.
+    A notice counts when at least CONTAINMENT of its word pairs stand together, with
+    one that tells it from similar licenses.
     All rows and columns stay; a column named like ``result`` is replaced.
     Null and short texts have no license.  Templates need two words.
     """
@@ -80,6 +102,12 @@ def find_licenses(docs: DataFrame, text: str = "text", templates: dict[str, str]
     rows = (docs.sparkSession.createDataFrame(list(known.items()), "name string, notice string")
             .select("name", word_pairs(F.col("notice")).alias("pairs"))
             .select("name", "pairs", *[_band(F.col("pairs"), b).alias(f"b{b}") for b in range(BANDS)]).collect())
+    telling = {r["name"]: r["pairs"] for r in docs.sparkSession.createDataFrame(
+        list(TELLING.items()), "name string, words array<string>").select(
+        "name", F.flatten(F.transform("words", word_pairs)).alias("pairs")).collect()}
+
+    def license_of(name: str) -> str:
+        return name.removesuffix("-text")
 
     def longs(values) -> Column:
         return F.array(*[F.lit(v) for v in values]).cast("array<long>")
@@ -90,9 +118,15 @@ def find_licenses(docs: DataFrame, text: str = "text", templates: dict[str, str]
     def holds(pairs: Column, meetings: Column, name: str, notice: list[int]) -> Column:
         """The name, if the template's pairs stand around one of the places."""
         own, size = longs(sorted(set(notice))), len(set(notice))
-        near = F.exists(meetings, lambda at: F.size(F.array_intersect(own, F.slice(
-            pairs, F.greatest(at - len(notice) + 1, F.lit(1)), 2 * len(notice) + WINDOW))) >= CONTAINMENT * size)
-        return F.when(near, F.lit(name))
+        marks = telling.get(license_of(name))
+
+        def enough(around: Column) -> Column:
+            most = F.size(F.array_intersect(own, around)) >= CONTAINMENT * size
+            return most & F.arrays_overlap(around, longs(marks)) if marks else most
+
+        near = F.exists(meetings, lambda at: bind(F.slice(
+            pairs, F.greatest(at - len(notice) + 1, F.lit(1)), 2 * len(notice) + WINDOW), enough))
+        return F.when(near, F.lit(license_of(name)))
 
     def stands(pairs: Column, name: str, notice: list[int]) -> Column:
         """The name, if the template's pairs follow each other in the text."""
@@ -108,7 +142,7 @@ def find_licenses(docs: DataFrame, text: str = "text", templates: dict[str, str]
 
     def names(pairs: Column) -> Column:
         whole = F.array_compact(F.array(*[stands(pairs, r["name"], r["pairs"]) for r in short]).cast("array<string>"))
-        return F.array_sort(F.concat(copied(pairs), whole))
+        return F.array_sort(F.array_distinct(F.concat(copied(pairs), whole)))
 
     def copied(pairs: Column) -> Column:
         def met(band: int) -> Column:

@@ -308,6 +308,25 @@ def test_license_notices(spark):
     assert found == [["MIT"], ["GPL"], *[[]] * (1 + len(ODD))]
 
 
+def test_similar_licenses_are_told_apart(spark):
+    texts = {
+        "This library is licensed under the GNU Lesser General Public License, version 3.": "LGPL",
+        "It is licensed under the GNU Affero General Public License, version 3.": "AGPL",
+        "It is licensed under the GNU General Public License, version 2.": "GPL",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General"
+        " Public License as published by the Free Software Foundation; either version 2.1 of the License": "LGPL",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public"
+        " License as published by the Free Software Foundation, either version 3 of the License": "GPL",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "CC-BY-NC",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC",
+        "Licensed under CC BY-SA 4.0.": "CC-BY-SA",
+    }
+    found = {r.text: r.licenses for r in find_licenses(frame(spark, list(texts))).collect()}
+    assert found == {text: [name] for text, name in texts.items()}
+
+
 def test_notices_shorter_than_a_window(spark):
     texts = ["Some text. All rights reserved.", "all rights\nRESERVED", "all rights are reserved", "rights reserved all",
              "Released under the MIT License. All rights reserved.", *ODD]
