@@ -276,6 +276,18 @@ def test_main_text_of_odd_pages(spark):
     assert main_text("<div>" * 300 + "deep") == "deep"
 
 
+def test_main_text_finds_template_far_down_and_deep_inside_an_article(spark):
+    def html(i: int) -> str:
+        lines = "".join(f"<p>Line {i}.{k}</p>" for k in range(80))
+        deep = "<div>" * 40 + f"<p>Deep {i}</p><div>Printed in Turin</div>" + "</div>" * 40
+        return f"<body><article><h1>Head {i}</h1>{lines}<div>All rights reserved</div>{deep}</article></body>"
+
+    pages = spark.createDataFrame([(i, "https://long.example/a", html(i)) for i in range(8)], "id long, url string, html string")
+    for row in extract_main_text(pages).collect():
+        lines = [f"Line {row.id}.{k}" for k in range(80)]
+        assert row.main_text.split("\n\n") == [f"Head {row.id}", *lines, f"Deep {row.id}"]
+
+
 def test_main_text_keeps_headlines_and_sections_named_after_other_things(spark):
     boxes = ("<div class='ad'>Buy {0}</div><article><div class='article-header'><h1>Headline {0}</h1></div><p>Story {0}</p>"
              "<section class='related-work'><p>Earlier work {0}</p></section><div class='related'>More {0}</div>"
