@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Collection, Iterator
 
 import pandas as pd
@@ -80,21 +81,24 @@ def read_segment_extracts(spark: SparkSession, dest: str) -> DataFrame:
 
 
 def _report_writer(dest: str, numeric: list[bool]):
-    """applyInPandas function writing one month's revenue workbook."""
-
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        period = pdf[PERIOD].iloc[0]
-        total = pdf["chiffre_affaires_total"].iloc[0]
-        detail = pdf.assign(_order=pdf["product_id"].astype("int64")).sort_values("_order", kind="stable")
-        detail = detail[list(REVENUE_COLUMNS)].astype(object).where(detail[list(REVENUE_COLUMNS)].notna(), None)
-        rows = (workbooks.cell_values(r, numeric) for r in detail.itertuples(index=False, name=None))
-        book = workbooks.encode_workbook([
-            (DETAIL_SHEET, workbooks.sheet_xml(list(REVENUE_COLUMNS), rows)),
+    """Function for ``write_groups`` that writes one month's revenue workbook."""
+
+    def write(period: str, frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
+        first = next(frames)
+        total = first["chiffre_affaires_total"].iloc[0]
+        sizes = []
+
+        def counted() -> Iterator[pd.DataFrame]:
+            for frame in itertools.chain([first], frames):
+                sizes.append(len(frame))
+                yield frame
+
+        path = f"{dest.rstrip('/')}/{PERIOD}={period}/{REPORT_FILE}"
+        workbooks.write_workbook(path, [
+            (DETAIL_SHEET, workbooks.text_sheet(REVENUE_COLUMNS, numeric, counted())),
             (TOTAL_SHEET, workbooks.sheet_xml(["chiffre_affaires_total"], [[workbooks.Number(total)]])),
         ])
-        path = f"{dest.rstrip('/')}/{PERIOD}={period}/{REPORT_FILE}"
-        workbooks.write_bytes(path, book)
-        return pd.DataFrame({PERIOD: [period], "path": [path], "product_rows": [len(detail)],
+        return pd.DataFrame({PERIOD: [period], "path": [path], "product_rows": [sum(sizes)],
                              "chiffre_affaires_total": [float(total)]})
 
     return write
@@ -116,9 +120,8 @@ def check_report_sizes(revenue: DataFrame) -> None:
 def write_report_workbooks(revenue: DataFrame, dest: str) -> DataFrame:
     """One revenue workbook per month: a per-product sheet and a total sheet.
 
-    Each month's rows are encoded in one task, so the per-product sheet's row
-    limit bounds the work per task; it is checked from per-month counts before
-    anything is written.  The total is the exact decimal sum computed by Spark.
+    Each month's rows are encoded in one task, a batch at a time.  The per-product
+    sheet's row limit is checked from per-month counts before anything is written.  The total is the exact decimal sum computed by Spark.
     Returns one row per workbook written.
     """
     check_report_sizes(revenue)
@@ -126,9 +129,9 @@ def write_report_workbooks(revenue: DataFrame, dest: str) -> DataFrame:
     dest = qualified(revenue.sparkSession, dest)
     numeric = workbooks.numeric_columns(revenue.schema, REVENUE_COLUMNS)
     rows = workbooks.as_cell_text(
-        revenue.join(F.broadcast(totals), PERIOD), [*REVENUE_COLUMNS, "chiffre_affaires_total"])
-    written = rows.groupBy(PERIOD).applyInPandas(_report_writer(dest, numeric), REPORT_SCHEMA)
-    return written
+        revenue.join(F.broadcast(totals), PERIOD).withColumn("_order", F.col("product_id")),
+        [*REVENUE_COLUMNS, "chiffre_affaires_total"])
+    return workbooks.write_groups(rows, PERIOD, "_order", _report_writer(dest, numeric), REPORT_SCHEMA)
 
 
 def withdraw_reports(spark: SparkSession, dest: str, months: Collection[str]) -> None:

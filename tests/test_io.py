@@ -10,6 +10,7 @@ import zipfile
 from datetime import datetime
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -343,3 +344,40 @@ def test_stream_recomputes_a_month_when_a_late_file_lands(spark, scratch):
     batch = close_months(exports, CloseOutputs(f"{scratch}/late-batch")).rows
     key = ["period", "product_id", "segment"]
     assert sorted(streamed.select(*key).collect()) == sorted(batch.select(*key).collect())
+
+
+def test_groups_are_written_a_batch_at_a_time_and_in_order(spark):
+    rows = spark.range(250).select((F.col("id") % 3).alias("k"), (249 - F.col("id")).alias("n"))
+
+    def write(key, frames):
+        frames = list(frames)
+        numbers = [n for f in frames for n in f["n"]]
+        return pd.DataFrame({"k": [key], "rows": [len(numbers)], "largest": [max(map(len, frames))],
+                             "ordered": [numbers == sorted(numbers)]})
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    try:
+        got = workbooks.write_groups(rows, "k", "n", write, "k long, rows long, largest long, ordered boolean").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert sorted((r.k, r.rows, r.largest <= 20, r.ordered) for r in got) == [
+        (0, 84, True, True), (1, 83, True, True), (2, 83, True, True)]
+
+
+def test_text_sheet_writes_each_batch_as_it_comes():
+    texts = ["a & b", "<i>", "_x0041_", "\x01", " padded ", "NaN", None, "é"]
+    numbers = ["12", "1.5", "NaN", None, "-Infinity", "0", "7", "1E10"]
+    rows = pd.DataFrame({"s": texts, "n": numbers, "src_row": [1, 2, 3, 5, 6, 7, 9, 10]})
+    read = []
+
+    def frames():
+        for start in range(0, 8, 2):
+            read.append(start)
+            yield rows[start:start + 2]
+
+    pieces = workbooks.text_sheet(["s", "n"], [False, True], frames(), row="src_row")
+    sheet = next(pieces) + next(pieces)
+    assert read == [0]
+    cells = [(r + 1, workbooks.cell_values(v, [False, True])) for r, *v in zip(rows["src_row"], texts, numbers)]
+    assert sheet + "".join(pieces) == workbooks.sheet_xml(["s", "n"], cells, first_row=None)
