@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import random
 import re
@@ -20,6 +21,7 @@ from cuvee.llm.packing import hilbert_keys, pack_documents
 from cuvee.llm.personal_data import find_personal_data, remove_personal_data
 from cuvee.llm.token_matrices import best_fit, token_matrix
 from cuvee.llm.toxicity import best_segment, drop_toxic, maximal_segments
+from cuvee.session import ensure_checkpoint_dir
 
 ODD = [None, "", "   \n\t", "one", "one", "é ñ 漢字 \U0001f600", "long " * 30_000]
 
@@ -245,6 +247,19 @@ def test_language_model_learns_long_contexts_and_rare_words(spark):
     assert all(rows[i] > -2.4 for i in range(60, 120, 10))
 
 
+def test_language_model_cuts_words_anywhere_and_keeps_no_run_tables(spark):
+    # Made-up texts: all kinds of white space, an empty text and one that is cut into words in several blocks.
+    texts = ["  The\tcat\x0bsat\r\n", None, "", "\x1fthe CAT sat ", "lorem ipsum " * 200_000 + "x" * 1_500_000]
+    folder = ensure_checkpoint_dir(spark).removeprefix("file:")
+    before = set(glob.glob(f"{folder}/stages/*"))
+    rows = score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.lit(True)).collect()
+    expected = [len((t or "").encode().split()) + 1 for t in texts]
+    assert [r["n_tokens"] for r in sorted(rows)] == [r["n_known"] for r in sorted(rows)] == expected
+    assert {r["train_tokens"] for r in rows} == {sum(expected)}
+    left = {os.path.basename(p).rsplit("-", 1)[0] for p in set(glob.glob(f"{folder}/stages/*")) - before}
+    assert left == {"terms", "scored"}
+
+
 def test_fingerprints_follow_likeness_and_prefix_hashes_find_extensions():
     text, other = " ".join(sentence(1, 400)), " ".join(sentence(2, 400, 90_000))
     edited = text[:len(text) * 3 // 4] + other[:len(text) // 4]
