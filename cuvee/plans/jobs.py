@@ -33,7 +33,7 @@ from cuvee.plans import colocated, landing, outputs, round_trip, store
 from cuvee.plans.close import CloseOutputs, check_publication, close_month, close_months, latest_complete_month
 from cuvee.plans.monthly import MonthlyClose
 from cuvee.schemas import PERIOD, SOURCE_ORDER
-from cuvee.session import materialize, run_together, stage_table, work_dir
+from cuvee.session import run_together, stage_table, work_dir
 from cuvee.sources.exports import read_exports
 from cuvee.sources.months import path_exists, write_months, written_months
 from cuvee.sources.tables import CatalogTarget
@@ -518,7 +518,7 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "clean_web_export": clean_web_export(spark, data_dir),
     }
     return checks.union_all([
-        round_trip.csv_round_trip(name, materialize(df), f"{dest}/{name}", text_columns=TEXT_KEYS)
+        round_trip.csv_round_trip(name, stage_table(df, name), f"{dest}/{name}", text_columns=TEXT_KEYS)
         for name, df in tables.items()
     ])
 

@@ -21,7 +21,7 @@ from cuvee.plans import outputs
 from cuvee.plans.close import CloseOutputs, close_month, close_months
 from cuvee.plans.landing import land_exports
 from cuvee.plans.monthly import MonthlyClose
-from cuvee.plans.round_trip import csv_round_trip
+from cuvee.plans.round_trip import csv_round_trip, row_digest
 from cuvee.session import ensure_checkpoint_dir, qualified
 from cuvee.sources import workbooks
 from cuvee.sources.csv import read_csv_inferred, read_csv_typed, write_csv
@@ -51,6 +51,14 @@ def test_csv_keeps_text_exactly(spark, scratch):
                for r in counts.values())
 
 
+def test_row_digests_are_short_and_tell_rows_apart(spark):
+    rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("a", "-"), ("1:a", None), ("é", "x" * 1000), (None, None)]
+    df = spark.createDataFrame(rows + rows, "a string, b string")
+    digests = [bytes(r[0]) for r in df.select(row_digest(df)).collect()]
+    assert digests[:8] == digests[8:] and len(set(digests)) == 8
+    assert {len(d) for d in digests} == {16}
+
+
 def test_workbook_codec_round_trip():
     rows = [[1, "x\"y, \n é_x0041_\x01", None], [], [2.5, True, float("nan")], [workbooks.Number("12"), None, "z"]]
     book = workbooks.encode_workbook([("S", workbooks.sheet_xml(["a", "b", "c"], rows))])
