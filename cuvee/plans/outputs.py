@@ -146,9 +146,11 @@ def withdraw_reports(spark: SparkSession, dest: str, months: Collection[str]) ->
 def _report_reader(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
-        for path, content in zip(batch["path"], batch["content"]):
-            detail = sum(1 for n, _ in workbooks.iter_sheet_rows(content, DETAIL_SHEET) if n > 1)
-            total_rows = [cells for n, cells in workbooks.iter_sheet_rows(content, TOTAL_SHEET) if n == 2]
+        for path in batch["path"]:
+            # Read from the store in pieces: a month's workbook is never in memory as a whole.
+            with workbooks.open_workbook(path) as book:
+                detail = sum(1 for n, _ in workbooks.iter_sheet_rows(book, DETAIL_SHEET) if n > 1)
+                total_rows = [cells for n, cells in workbooks.iter_sheet_rows(book, TOTAL_SHEET) if n == 2]
             total = float(total_rows[0][0]) if total_rows and total_rows[0] else None
             out.append((path, detail, total))
         yield pd.DataFrame(out, columns=["path", "product_rows", "chiffre_affaires_total"])
@@ -163,7 +165,7 @@ def read_report_workbooks(spark: SparkSession, dest: str, months: Collection[str
         return spark.createDataFrame([], f"{PERIOD} string, product_rows long, chiffre_affaires_total double")
     paths = [dest] if months is None else [f"{dest.rstrip('/')}/{PERIOD}={m}/{REPORT_FILE}" for m in sorted(months)]
     files = (spark.read.format("binaryFile").option("pathGlobFilter", REPORT_FILE)
-             .option("recursiveFileLookup", "true").load(paths).select("path", "content"))
+             .option("recursiveFileLookup", "true").load(paths).select("path"))
     read = files.mapInPandas(_report_reader, "path string, product_rows long, chiffre_affaires_total double")
     return read.select(
         F.regexp_extract("path", rf"{PERIOD}=([0-9]{{4}}-[0-9]{{2}})", 1).alias(PERIOD),

@@ -6,6 +6,7 @@ import csv
 import glob
 import io
 import os
+import tracemalloc
 import zipfile
 from datetime import datetime
 from types import SimpleNamespace
@@ -70,6 +71,20 @@ def test_workbook_codec_round_trip():
     assert got[4] == (5, ["12", None, "z"])
 
 
+def test_reading_a_longer_sheet_takes_no_more_memory():
+    def peak(rows: int) -> int:
+        frames = [pd.DataFrame({"a": [str(i) for i in range(rows)]})]
+        book = io.BytesIO()
+        workbooks._zip_workbook(book, [("S", workbooks.text_sheet(["a"], [True], frames))])
+        tracemalloc.start()
+        assert sum(1 for _ in workbooks.iter_sheet_rows(book.getvalue())) == rows + 1
+        most = tracemalloc.get_traced_memory()[1] - 2 * len(book.getvalue())
+        tracemalloc.stop()
+        return most
+
+    assert peak(60_000) < 1.5 * peak(6_000)
+
+
 def test_reads_shared_strings_and_skipped_cells():
     # A workbook as spreadsheet programs write it: shared strings, a skipped cell.
     sheet = ('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
