@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from cuvee.llm.language_model import score_texts
 from cuvee.llm.licenses import find_licenses
 from cuvee.llm.main_text import extract_main_text, main_text
 from cuvee.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from cuvee.llm.packing import hilbert_keys, pack_documents
+from cuvee.llm.packing import WordEncoder, hilbert_keys, pack_documents
 from cuvee.llm.personal_data import find_personal_data, remove_personal_data
 from cuvee.llm.token_matrices import best_fit, token_matrix
 from cuvee.llm.toxicity import best_segment, drop_toxic, maximal_segments
@@ -146,6 +147,31 @@ def test_packing_and_matrices_hold_every_token_once(spark, tokenizer):
         assert joined == dict(enumerate(wanted))
 
 
+def test_new_words_reach_the_tokenizer_many_at_a_time(tokenizer):
+    from tokenizers import Tokenizer
+
+    class Counting:
+        def __init__(self, inner):
+            self.inner, self.inputs = inner, 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.inputs += len(texts)
+            return self.inner.encode_batch_fast(texts, **options)
+
+    direct = Tokenizer.from_file(tokenizer)
+    texts = [" ".join(letters(sentence(i, 200, 5000))) for i in range(20)]
+    texts += ["Été, \u212a ÀÖ!? it's a<|endoftext|> <|endoftext|> ### x_y\r\nz 12.5% \u0130", "", None, "a  b\n\nc"]
+    with open(tokenizer, encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    encoder.tokenizer = Counting(encoder.tokenizer)
+    for _ in range(2):
+        ids, sizes = encoder.encode(pa.array(texts))
+        expected = [direct.encode(t or "", add_special_tokens=False).ids for t in texts]
+        assert sizes.tolist() == [len(e) for e in expected]
+        assert ids.tolist() == [i for e in expected for i in e]
+    assert encoder.tokenizer.inputs < 40
+
+
 def test_hilbert_neighbours_touch_and_best_fit_leaves_least_room():
     grid = np.array([(x, y, z) for x in range(8) for y in range(8) for z in range(8)])
     order = np.argsort(hilbert_keys(grid, 3))
