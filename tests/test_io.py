@@ -85,6 +85,36 @@ def test_reading_a_longer_sheet_takes_no_more_memory():
     assert peak(60_000) < 1.5 * peak(6_000)
 
 
+def test_usual_rows_need_no_parser_and_read_the_same(monkeypatch):
+    rows = [[i, f"a & b < {i} _x0041_", None, i % 2 == 0, "", "it's \"é\"\n"] for i in range(2000)]
+    odd = ['<row r="2003"/><row r="2004"><c r="B2004" t="inlineStr"><is><r><t>x</t></r><r><t>y&#65;</t></r></is></c></row>',
+           '<row r="2006"><c r="A2006" s="1"/><c r="B2006" s="2"><v>5</v></c></row>', '<row r="2007"><c><v>1</v></c></row>']
+    usual = workbooks.sheet_xml(list("abcdef"), rows)
+    sheet = usual.replace("</sheetData>", "".join(odd) + "</sheetData>")
+    commented = sheet.replace("<sheetData>", '<sheetData><!-- <row r="1"></row><row r="1"><c r="A1"><v>0</v></c></row> -->')
+    parsed = []
+    create = workbooks.expat.ParserCreate
+
+    class Counting:
+        def __init__(self, **options):
+            object.__setattr__(self, "inner", create(**options))
+
+        def __setattr__(self, name, value):
+            setattr(self.inner, name, value)
+
+        def Parse(self, data, last=False):
+            parsed.append(len(data))
+            return self.inner.Parse(data, last)
+
+    monkeypatch.setattr(workbooks.expat, "ParserCreate", Counting)
+    read = list(workbooks.iter_sheet_rows(workbooks.encode_workbook([("S", sheet)])))
+    assert sum(parsed) < len(sheet) / 50
+    assert read == list(workbooks.iter_sheet_rows(workbooks.encode_workbook([("S", commented)])))
+    assert sum(parsed) > len(sheet)
+    assert read[2] == (3, ["1", "a & b < 1 _x0041_", None, "false", "", "it's \"é\"\n"])
+    assert read[2002:] == [(2003, []), (2004, [None, "xyA"]), (2005, []), (2006, [None, "5"]), (2007, ["1"])]
+
+
 def test_reads_shared_strings_and_skipped_cells():
     # A workbook as spreadsheet programs write it: shared strings, a skipped cell.
     sheet = ('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
