@@ -21,7 +21,7 @@ from cuvee.llm.near_duplicates import drop_near_duplicates, near_duplicate_class
 from cuvee.llm.packing import WordEncoder, hilbert_keys, pack_documents
 from cuvee.llm.personal_data import find_personal_data, remove_personal_data
 from cuvee.llm.token_matrices import best_fit, token_matrix
-from cuvee.llm.toxicity import best_segment, drop_toxic, maximal_segments
+from cuvee.llm.toxicity import ToxicityModel, beginnings, best_segment, drop_toxic, maximal_segments, word_odds
 from cuvee.session import ensure_checkpoint_dir
 
 ODD = [None, "", "   \n\t", "one", "one", "é ñ 漢字 \U0001f600", "long " * 30_000]
@@ -241,6 +241,16 @@ def test_toxic_documents_are_dropped_and_clean_ones_stay(spark):
     assert kept == {i for i in range(400 + len(ODD)) if i >= 400 or i % 5}
 
 
+def test_toxicity_model_holds_only_beginnings_that_change_the_odds():
+    counts = {"a": (900, 100), "v": (50, 90), "ab": (400, 45), "vi": (2, 88), "vil": (1, 80), "ab$": (9, 0), "vil$": (0, 50)}
+    features = sorted(counts, key=len)
+    odds = word_odds(features, beginnings(features), np.array([counts[f] for f in features], float), 0.1)
+    assert set(odds) == {"v", "vi", "vil", "vil$"}
+    model = ToxicityModel(odds)
+    assert model.weight("vil") > model.weight("vile") > model.weight("vi") > model.weight("v") > 0
+    assert model.weight("ab") == model.weight("abc") == model.weight("other") < 0
+
+
 def test_segments_are_maximal():
     weights = np.array([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5.0])
     assert [(a, b) for a, b, _ in maximal_segments(weights)] == [(0, 1), (2, 3), (4, 11)]
