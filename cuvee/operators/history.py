@@ -138,10 +138,12 @@ def _largest_gap(rows: DataFrame, value: str, name: str, months: Sequence[str])
 def exceptional_months(revenue: DataFrame) -> DataFrame:
     """How far each month's prices and units stray from those of all earlier months, from 0 to 1."""
     sizes = revenue.groupBy(PERIOD).agg(F.count(F.lit(1)).alias("month_rows"))
-    earlier = Window.orderBy(PERIOD).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per month.
-    months = sizes.withColumn("history_rows", F.sum("month_rows").over(earlier)).where(F.col("history_rows").isNotNull())
     named = [r[PERIOD] for r in sizes.select(PERIOD).collect()]
+    later = F.filter(F.array(*map(F.lit, named)).cast("array<string>"),
+                     lambda m: (m > F.col(PERIOD)) | (m.isNotNull() & F.col(PERIOD).isNull()))
+    history = (sizes.select(F.explode(later).alias(PERIOD), "month_rows")
+               .groupBy(PERIOD).agg(F.sum("month_rows").alias("history_rows")))
+    months = sizes.join(history, PERIOD)
     return (months.join(_largest_gap(revenue, "price", "price_gap", named), PERIOD, "left")
             .join(_largest_gap(revenue, "total_sales", "units_gap", named), PERIOD, "left")
             .select(PERIOD, "month_rows", "history_rows", "price_gap", "units_gap"))
