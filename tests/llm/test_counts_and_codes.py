@@ -35,6 +35,16 @@ def test_texts_counted_in_pieces_have_all_their_tokens(name):
     assert counted.tolist() == expected
 
 
+def test_words_are_encoded_once(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, "rb") as file:
+        count = load_counter(path, file.read())
+    assert count(["some words, and more"]) == [5]
+    monkeypatch.setattr("cuvee.llm.packing.WordEncoder._encode", lambda self, words: {w: 1 / 0 for w in words})
+    monkeypatch.setattr("cuvee.llm.packing.WordEncoder._encode_runs", lambda self, runs: {r: 1 / 0 for r in runs})
+    assert count(["more words, some", "and", None]) == [4, 1, 0]
+
+
 def test_long_texts_are_cut_without_loss():
     text = "one two  three, four " * 500
     pieces = list(cut_text(text, 100))
