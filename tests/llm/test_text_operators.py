@@ -22,7 +22,7 @@ from cuvee.llm.packing import WordEncoder, hilbert_keys, pack_documents
 from cuvee.llm.personal_data import find_personal_data, remove_personal_data
 from cuvee.llm.token_matrices import best_fit, token_matrix
 from cuvee.llm.toxicity import ToxicityModel, beginnings, best_segment, drop_toxic, maximal_segments, word_odds
-from cuvee.session import ensure_checkpoint_dir
+from cuvee.session import SHUFFLE_CLEANUP_CONF, ensure_checkpoint_dir
 
 ODD = [None, "", "   \n\t", "one", "one", "é ñ 漢字 \U0001f600", "long " * 30_000]
 
@@ -406,3 +406,18 @@ def test_empty_tables(spark, tokenizer):
                    token_matrix(empty, tokenizer), find_personal_data(empty), drop_toxic(empty, labels),
                    score_texts(empty, F.lit(True)), find_licenses(empty)):
         assert result.count() == 0
+
+
+def test_near_duplicates_leave_one_small_stage(spark):
+    words = [f"w{i}" for i in range(300)]
+    docs = spark.createDataFrame(
+        [(i, " ".join(words[:i % 7] + ["new"] + words[i % 7 + 1:])) for i in range(40)] + [(40, None), (41, "alone")],
+        "doc_id long, text string")
+    stages = ensure_checkpoint_dir(spark).removeprefix("file:") + "/stages/*"
+    setting = spark.conf.get(SHUFFLE_CLEANUP_CONF)
+    before = set(glob.glob(stages))
+    found = near_duplicate_classes(docs)
+    left = set(glob.glob(stages)) - before
+    assert [os.path.basename(p).split("-")[0] for p in left] == ["classes"]
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {**dict.fromkeys(range(40), 0), 40: 40, 41: 41}
+    assert spark.conf.get(SHUFFLE_CLEANUP_CONF) == setting
